@@ -64,7 +64,7 @@ def drop_stop_words(rows: DataFrame, stop: DataFrame | None, tag: str = "tag") -
     if stop is None:
         return rows
     stop_tags = stop.select(F.concat(F.lit("K"), F.col("word")).alias(tag)).distinct()
-    return lookup_join(rows, stop_tags, tag, "left_anti")
+    return lookup_join(rows, stop_tags, tag, "left_anti").select(*rows.columns)
 
 
 def _dictionary_lookup(dictionary: DataFrame) -> DataFrame:

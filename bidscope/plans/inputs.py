@@ -36,3 +36,8 @@ def stop_words(spark: SparkSession, folder: str) -> DataFrame:
 def districts(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinate -> business district from the stored geocoding replies."""
     return business_districts(read_table(spark, folder, "geo_replies"))
+
+
+def replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reverse-geocoding replies (``lat``, ``longitude``, ``body``)."""
+    return read_table(spark, folder, "geo_replies")
