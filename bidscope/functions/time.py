@@ -24,6 +24,21 @@ def event_time(text: Column | str = "requestdate") -> Column:
     return F.when(t.rlike(EVENT_TIME_TEXT), ts)
 
 
+def event_instant(text: Column | str = "requestdate") -> Column:
+    """The event time as an instant (a zoned timestamp) that reads the wall-clock time
+    as UTC, for operators that need an instant, such as stream watermarks."""
+    t = F.col(text) if isinstance(text, str) else text
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    ts = F.try_make_timestamp(years=part(1, 4), months=part(6, 2), days=part(9, 2),
+                              hours=part(12, 2), mins=part(15, 2),
+                              secs=F.substring(t, 18, 2).cast("decimal(8,6)"),
+                              timezone=F.lit("UTC"))
+    return F.when(t.rlike(EVENT_TIME_TEXT), ts)
+
+
 def event_day(text: Column | str = "requestdate") -> Column:
     return F.to_date(event_time(text))
 
