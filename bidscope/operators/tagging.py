@@ -23,10 +23,8 @@ from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
 from bidscope.operators.joins import lookup_join
 
-_NULL = F.lit(None).cast("string")
-
-
-def _item(kind: str, a: Column, b: Column = _NULL) -> Column:
+def _item(kind: str, a: Column, b: Column | None = None) -> Column:
+    b = F.lit(None).cast("string") if b is None else b
     return F.struct(F.lit(kind).alias("_kind"), a.alias("_a"), b.alias("_b"))
 
 
