@@ -111,6 +111,12 @@ def numeric_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return P.numeric_parse_failures(_raw(spark, folder))
 
 
+def ingested_ad_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log lines of ``folder`` as the typed 85-column log, exactly as the ingest
+    job writes them."""
+    return P.parse_ad_log(_raw(spark, folder))
+
+
 def ingest(spark: SparkSession, src: str, dst: str) -> None:
     """Raw text log at ``src`` to the typed Parquet log at ``dst`` (fails if ``dst``
     exists). One narrow stage: scan, split, filter, type, write; no shuffle."""
