@@ -4,11 +4,13 @@ Two execution paths share the tag rules of ``functions.tags``:
 
 * ``event_tags`` lists every (event, tag) row. It joins each event to the app
   dictionary and the district table, then expands all tag families in one scan.
-* ``tag_weights`` sums tag weights per group (all events, a user key, ...). It first
-  aggregates each event's tags *and its lookup keys* (app id, coordinate) per group, and
-  only then joins the much smaller aggregate to the dictionary and district table.
-  Stop words are also removed after aggregation, which is exact because a stop word
-  only ever removes whole rows. No per-event row is shuffled for a lookup.
+* ``tag_weights`` sums tag weights per group (all events, a user key, ...). When the
+  dictionary and district table are proven small it broadcasts them and tags events in
+  one pass before a single aggregation. Otherwise it first aggregates each event's tags
+  *and its lookup keys* (app id, coordinate) per group and joins only that much smaller
+  aggregate to the lookups, so no per-event row is shuffled for a join. Stop words are
+  removed after aggregation, which is exact because a stop word only ever removes whole
+  rows.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from bidscope.functions import tags as T
 from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
-from bidscope.operators.joins import lookup_join
+from bidscope.operators.joins import BROADCAST_ROW_LIMIT, has_at_most, lookup_join
 
 def _item(kind: str, a: Column, b: Column | None = None) -> Column:
     b = F.lit(None).cast("string") if b is None else b
@@ -65,40 +67,88 @@ def drop_stop_words(rows: DataFrame, stop: DataFrame | None, tag: str = "tag") -
     return lookup_join(rows, stop_tags, tag, "left_anti").select(*rows.columns)
 
 
-def _dictionary_lookup(dictionary: DataFrame) -> DataFrame:
-    return dictionary.select(F.col("appid").alias("_a"), F.col("appname").alias("_dict_name"),
-                             F.lit(True).alias("_hit"))
+def _with_lookups(events: DataFrame, families: list[str], dictionary: DataFrame | None,
+                  districts: DataFrame | None, small: bool) -> DataFrame:
+    """Events joined to the app dictionary (``_dict_name``, ``_hit``) and the district
+    table (``_business``) as far as ``families`` need them. With ``small`` the lookups
+    are broadcast (their size was checked); otherwise Spark picks the join."""
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
+    if "app" in families:
+        events = events.join(side(dictionary.select(
+            "appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit"))),
+            "appid", "left")
+    if "district" in families:
+        events = events.join(side(districts.select(
+            "lat", "longitude", F.col("business").alias("_business"))),
+            ["lat", "longitude"], "left")
+    return events
 
-def _district_lookup(districts: DataFrame) -> DataFrame:
-    return districts.select(F.col("lat").alias("_a"), F.col("longitude").alias("_b"),
-                            F.col("business").alias("_business"))
+
+def event_tag_array(families: Iterable[str]) -> Column:
+    """All tags of one event (after ``_with_lookups``) as an array of texts."""
+    families = list(families)
+    arrays = _direct_arrays(families)
+    if "app" in families:
+        arrays.append(F.array(T.app_tag(F.col("_dict_name"),
+                                        F.coalesce(F.col("_hit"), F.lit(False)))))
+    if "district" in families:
+        arrays.append(F.array_compact(F.array(T.district_tag(F.col("_business")))))
+    return F.concat(*arrays) if len(arrays) > 1 else arrays[0]
+
+
+def _lookups_are_small(families: list[str], dictionary: DataFrame | None,
+                       districts: DataFrame | None, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    needed = [t for f, t in (("app", dictionary), ("district", districts)) if f in families]
+    return all(has_at_most(t, limit) for t in needed)
 
 
 def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] = T.FAMILIES,
                 dictionary: DataFrame | None = None, districts: DataFrame | None = None,
-                stop: DataFrame | None = None) -> DataFrame:
+                stop: DataFrame | None = None,
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Sum of tag weights (events carrying the tag) per group of ``keys``.
 
-    Returns the key columns, ``tag`` and ``weight`` (bigint)."""
+    When the lookup tables are proven small they are broadcast and every event is tagged
+    in one pass before a single aggregation. Otherwise the events' tags and lookup keys
+    are aggregated first and only that aggregate is joined to the lookups, so no
+    per-event row is shuffled for a join. Stop words are removed after aggregation in
+    both cases. Returns the key columns, ``tag`` and ``weight`` (bigint)."""
     families = list(families)
+    if _lookups_are_small(families, dictionary, districts, max_broadcast_rows):
+        tagged = _with_lookups(events, families, dictionary, districts, small=True)
+        rows = tagged.select(*keys, F.explode(event_tag_array(families)).alias("tag"))
+        key_names = [c for c in rows.columns if c != "tag"]
+        counted = rows.groupBy(*key_names, "tag").agg(F.count(F.lit(1)).alias("weight"))
+        if "keyword" in families:
+            counted = drop_stop_words(counted, stop)
+        return counted
+    return _weights_after_aggregation(events, keys, families, dictionary, districts, stop)
+
+
+def _weights_after_aggregation(events: DataFrame, keys: list[Column], families: list[str],
+                               dictionary: DataFrame | None, districts: DataFrame | None,
+                               stop: DataFrame | None) -> DataFrame:
     rows = events.select(*keys, F.inline(tag_items(families)))
     key_names = [c for c in rows.columns if c not in ("_kind", "_a", "_b")]
     agg = rows.groupBy(*key_names, "_kind", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
-
-    parts = [agg.where(F.col("_kind") == "T").select(*key_names, F.col("_a").alias("tag"), "_n")]
+    kind = F.col("_kind")
+    tag = F.when(kind == "T", F.col("_a"))
     if "app" in families:
-        a = agg.where(F.col("_kind") == "A").join(_dictionary_lookup(dictionary), "_a", "left")
+        lk = dictionary.select(F.col("appid").alias("_da"), F.col("appname").alias("_dict_name"),
+                               F.lit(True).alias("_hit"))
+        agg = agg.join(lk, (kind == "A") & (F.col("_a") == F.col("_da")), "left")
         name = F.when(F.col("_hit"), F.coalesce(F.col("_dict_name"), F.lit(""))) \
             .otherwise(F.lit(T.APP_UNKNOWN))
-        parts.append(a.select(*key_names, F.concat(F.lit("APP"), name).alias("tag"), "_n"))
+        tag = tag.when(kind == "A", F.concat(F.lit("APP"), name))
     if "district" in families:
-        g = agg.where(F.col("_kind") == "G").join(_district_lookup(districts), ["_a", "_b"])
-        parts.append(g.select(*key_names, T.district_tag(F.col("_business")).alias("tag"), "_n")
-                     .where(F.col("tag").isNotNull()))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
+        lk = districts.select(F.col("lat").alias("_glat"), F.col("longitude").alias("_glon"),
+                              F.col("business").alias("_business"))
+        agg = agg.join(lk, (kind == "G") & (F.col("_a") == F.col("_glat"))
+                       & (F.col("_b") == F.col("_glon")), "left")
+        tag = tag.when(kind == "G", T.district_tag(F.col("_business")))
+    tagged = agg.select(*key_names, tag.alias("tag"), "_n").where(F.col("tag").isNotNull())
     if "keyword" in families:
         tagged = drop_stop_words(tagged, stop)
     return tagged.groupBy(*key_names, "tag").agg(F.sum("_n").cast("long").alias("weight"))
@@ -112,11 +162,13 @@ def tag_counts(events: DataFrame, family: str, dictionary: DataFrame | None = No
 
 
 def user_profiles(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
-                  stop: DataFrame, families: Iterable[str] = T.FAMILIES) -> DataFrame:
+                  stop: DataFrame, families: Iterable[str] = T.FAMILIES,
+                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Weighted tag profile per user key: one row per (user_key, tag) with the number
     of the user's events carrying the tag. Only events with an id take part."""
     ident = identified_events(events)
-    return tag_weights(ident, [F.col("user_key")], families, dictionary, districts, stop)
+    return tag_weights(ident, [F.col("user_key")], families, dictionary, districts, stop,
+                       max_broadcast_rows)
 
 
 def profile_maps(profiles: DataFrame) -> DataFrame:
@@ -146,16 +198,12 @@ def event_tags(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
                stop: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Every (event, tag) pair in one scan: ``sessionid``, ``tag``, ``weight`` (1, or
     the weight a custom tagger gives). Rows compare as a multiset; repeated events
-    repeat their tags."""
-    dict_lk = dictionary.select("appid", F.col("appname").alias("_dict_name"),
-                                F.lit(True).alias("_hit"))
-    dist_lk = districts.select("lat", "longitude", F.col("business").alias("_business"))
-    joined = lookup_join(events, dist_lk, ["lat", "longitude"], "left")
-    joined = lookup_join(joined, dict_lk, "appid", "left")
-    app = T.app_tag(F.col("_dict_name"), F.coalesce(F.col("_hit"), F.lit(False)))
-    tags = F.concat(T.direct_tags(), T.keyword_tags(), F.array(app),
-                    F.array_compact(F.array(T.district_tag(F.col("_business")))))
-    weighted = F.transform(tags, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("weight")))
+    repeat their tags. The lookups are broadcast when proven small."""
+    families = list(T.FAMILIES)
+    small = _lookups_are_small(families, dictionary, districts)
+    joined = _with_lookups(events, families, dictionary, districts, small)
+    weighted = F.transform(event_tag_array(families), lambda t: F.struct(
+        t.alias("tag"), F.lit(1).cast("long").alias("weight")))
     for column in (extra or {}).values():
         weighted = F.concat(weighted, column)
     rows = joined.select("sessionid", F.inline(weighted))

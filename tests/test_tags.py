@@ -90,3 +90,12 @@ def test_audiences(spark):
                                      "user_key string, tag string, weight long")
     assert sorted(r.user_key for r in TG.audience_members(profiles, ["A", "B"]).collect()) == ["u1"]
     assert {r.tag: r.users for r in TG.audience_sizes(profiles).collect()} == {"A": 2, "B": 2}
+
+
+def test_both_weight_paths_agree(spark, small):
+    from bidscope.plans import inputs
+    events = inputs.events(spark, small)
+    d, g, s = inputs.dictionary(spark, small), inputs.districts(spark, small), inputs.stop_words(spark, small)
+    broadcast_path = TG.user_profiles(events, d, g, s)
+    aggregate_first = TG.user_profiles(events, d, g, s, max_broadcast_rows=0)
+    assert sorted(map(tuple, broadcast_path.collect())) == sorted(map(tuple, aggregate_first.collect()))
