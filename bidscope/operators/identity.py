@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.identity import device_ids, is_identified, user_key
 from bidscope.operators.reports import text_keys
+from bidscope.session import new_run_folder
 
 
 def event_device_ids(events: DataFrame) -> DataFrame:
@@ -55,49 +56,51 @@ def device_id_links(events: DataFrame) -> DataFrame:
 
 
 def id_edges(events: DataFrame) -> DataFrame:
-    """Graph edges for linking ids: each event's ids are joined to its first id
-    (a star per event keeps the same connected components as all pairs, with at most
-    14 edges per event). Also emits each id's self-edge so lone ids are nodes."""
+    """Graph edges for linking ids: each event's ids are joined to the event's smallest
+    id (a star per event keeps the connected components of all pairs, with at most 14
+    edges per event). A lone id gets a self-edge so that it is still a node."""
     ids = events.select(F.array_distinct(device_ids()).alias("ids")).where(F.size("ids") >= 1)
-    edges = ids.select(F.explode(F.transform("ids", lambda x: F.struct(
-        F.element_at("ids", 1).alias("src"), x.alias("dst")))).alias("e"))
-    return edges.select("e.src", "e.dst").distinct()
+    edges = ids.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
+    return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest node (binary text order) of each node's connected component.
 
-    Min-label propagation with pointer jumping over DataFrames: every round a node takes
-    the smallest label among itself and its neighbours, then jumps to its label's label.
-    Each round's labels are checkpointed to the shared folder, which cuts the lineage
-    and lets a lost executor recover from the saved round. Stops when no label changes.
+    Min-label propagation with pointer jumping over DataFrames. A node starts with the
+    smallest of itself and its neighbours; every round it takes the smallest label among
+    its neighbours, then jumps to its label's own label. The edges and each round's
+    labels are written as Parquet tables in a fresh folder below the shared
+    ``spark.checkpoint.dir``: that cuts the lineage, computes each round once, and lets
+    a lost executor recover from the last finished round. Stops when no label changes.
     Returns ``node``, ``label``.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))).distinct()
-    # First label: the smallest of the node and its direct neighbours.
-    labels = (nodes.join(und.withColumnRenamed("a", "node"), "node", "left")
-              .groupBy("node").agg(F.least(F.min("b"), F.first("node")).alias("label")))
-    labels = labels.checkpoint()
-    und = und.checkpoint()
-    for _ in range(max_rounds):
-        # Neighbour step: smallest label over the node's neighbours.
-        nb = (und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
+    spark = edges.sparkSession
+    run = new_run_folder(spark, "id-groups")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    und = saved(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                .distinct(), "edges")
+    # Round zero: the smallest of a node and its direct neighbours (self-edges included).
+    labels = (und.groupBy(F.col("a").alias("node"))
+              .agg(F.least(F.min("b"), F.first("a")).alias("label")))
+    for k in range(max_rounds):
+        nb = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
               .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(nb, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: a node adopts its label's own label.
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"),
-                                              F.col("label").alias("ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        stepped = (labels.join(nb, "node")
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", "nl").alias("label")))
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("ll"))
+        jumped = saved(stepped.join(parents, "label", "left")
+                       .select("node", "old",
+                               F.least("label", F.coalesce("ll", "label")).alias("label")),
+                       f"round-{k:03d}")
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     return labels
 

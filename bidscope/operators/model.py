@@ -36,7 +36,7 @@ def click_training_rows(events: DataFrame) -> DataFrame:
             .withColumn("clicked", F.coalesce(F.col("clicked"), F.lit(0.0))))
 
 
-def click_model_pipeline(reg: float = 0.01, max_iter: int = 50) -> Pipeline:
+def click_model_pipeline(reg: float = 0.01, max_iter: int = 25) -> Pipeline:
     hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="features",
                            numFeatures=HASH_FEATURES, categoricalCols=CATEGORICAL)
     lr = LogisticRegression(featuresCol="features", labelCol="clicked", regParam=reg,
@@ -44,7 +44,7 @@ def click_model_pipeline(reg: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[hasher, lr])
 
 
-def fit_click_model(rows: DataFrame, reg: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def fit_click_model(rows: DataFrame, reg: float = 0.01, max_iter: int = 25) -> PipelineModel:
     """Fits the hashed-feature logistic regression on labelled rows."""
     return click_model_pipeline(reg, max_iter).fit(rows)
 

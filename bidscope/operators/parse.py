@@ -63,17 +63,21 @@ def rejected_lines(raw: DataFrame, line: str = "line") -> DataFrame:
 
 def numeric_parse_failures(raw: DataFrame, line: str = "line") -> DataFrame:
     """For each int and double field, how many valid lines hold an empty value and how
-    many a non-empty value that is not a number. One pass: both counts for all 37
-    fields are computed in a single aggregation, then turned into rows."""
-    aggs = []
+    many a non-empty value that is not a number.
+
+    Each valid line is expanded into its 37 numeric (position, text) pairs and one small
+    validity expression is applied to all of them; the counts combine per position
+    inside each task, so only 37 partial rows per task reach the shuffle."""
     nums = numeric_fields()
-    for pos, name, kind in nums:
-        f = field(pos)
-        valid = is_int_text(f) if kind == I else is_double_text(f)
-        aggs.append(F.count_if(f == "").alias(f"e{pos}"))
-        aggs.append(F.count_if((f != "") & ~valid).alias(f"i{pos}"))
-    wide = split_valid_lines(raw, line).agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(pos).alias("position"),
-                              F.col(f"e{pos}").alias("empty"), F.col(f"i{pos}").alias("invalid"))
-                     for pos, name, _ in nums])
-    return wide.select(F.inline(rows))
+    pairs = F.array(*[F.struct(F.lit(pos).alias("position"), F.lit(kind == I).alias("is_int"),
+                               field(pos).alias("text")) for pos, _, kind in nums])
+    values = split_valid_lines(raw, line).select(F.inline(pairs))
+    text = F.col("text")
+    valid = F.when(F.col("is_int"), is_int_text(text)).otherwise(is_double_text(text))
+    counts = values.groupBy("position").agg(
+        F.count_if(text == "").alias("empty"),
+        F.count_if((text != "") & ~valid).alias("invalid"))
+    names = F.element_at(F.create_map(*[x for pos, name, _ in nums
+                                        for x in (F.lit(pos), F.lit(name))]), F.col("position"))
+    return counts.select(names.alias("column_name"), F.col("position").cast("int"),
+                         "empty", "invalid")
