@@ -28,25 +28,45 @@ def field(i: int) -> F.Column:
     return F.get(F.col("fields"), i)
 
 
+def comma_count(line: F.Column) -> F.Column:
+    """Number of commas in the line (fields minus one), without splitting it."""
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+
+
+def nth_field(line: F.Column, i: int) -> F.Column:
+    """Field ``i`` (from 0) of a line that has more than ``i`` fields. Cuts the text
+    between the i-th and (i+1)-th comma directly on the line's bytes, so reading a few
+    fields of a long line allocates only those fields."""
+    return F.substring_index(F.substring_index(line, ",", i + 1), ",", -1)
+
+
+def valid_lines(raw: DataFrame, line: str = "line") -> DataFrame:
+    """Lines with at least the 85 log fields (84 commas), unsplit."""
+    return raw.where(comma_count(F.col(line)) >= FIELD_COUNT - 1)
+
+
+def _typed(f: F.Column, kind: str) -> F.Column:
+    return f if kind == S else parse_int(f) if kind == I else parse_double(f)
+
+
 def raw_fields(raw: DataFrame, names: list[str], line: str = "line") -> DataFrame:
     """Selected fields of the valid lines as untyped text, by log field name."""
-    return split_valid_lines(raw, line).select(*[field(position_of(n)).alias(n) for n in names])
+    return valid_lines(raw, line).select(
+        *[nth_field(F.col(line), position_of(n)).alias(n) for n in names])
 
 
 def typed_fields(raw: DataFrame, names: list[str], line: str = "line") -> DataFrame:
-    """Selected fields of the valid lines, typed like the ad log (bad numbers are 0)."""
+    """Selected fields of the valid lines, typed like the ad log (bad numbers are 0).
+    Meant for a few fields; ``parse_ad_log`` splits each line once for all of them."""
     types = dict(AD_LOG_FIELDS)
-    cols = []
-    for n in names:
-        f = field(position_of(n))
-        cols.append((f if types[n] == S else parse_int(f) if types[n] == I
-                     else parse_double(f)).alias(n))
-    return split_valid_lines(raw, line).select(*cols)
+    return valid_lines(raw, line).select(
+        *[_typed(nth_field(F.col(line), position_of(n)), types[n]).alias(n) for n in names])
 
 
 def parse_ad_log(raw: DataFrame, line: str = "line") -> DataFrame:
-    """The typed 85-column ad log from raw lines, in one projection."""
-    return typed_fields(raw, [n for n, _ in AD_LOG_FIELDS], line)
+    """The typed 85-column ad log from raw lines: one split per line, one projection."""
+    return split_valid_lines(raw, line).select(
+        *[_typed(field(i), kind).alias(n) for i, (n, kind) in enumerate(AD_LOG_FIELDS)])
 
 
 def raw_regions(raw: DataFrame, line: str = "line") -> DataFrame:
