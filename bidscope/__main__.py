@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         JOBS[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.out)
     elif args.command == "ingest":
-        raw.ingest(spark, args.src, args.dst)
+        raw.ingest_to_parquet(spark, args.src, args.dst)
     elif args.command == "city-counts-json":
         reports.write_city_counts_json_report(spark, args.folder, args.out)
     elif args.command == "province-counts-json":

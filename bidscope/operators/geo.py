@@ -72,12 +72,22 @@ def reply_business(body: Column, poi_path: str = "pois") -> Column:
 
 def business_districts(replies: DataFrame, poi_path: str = "pois") -> DataFrame:
     """One business district per stored coordinate. Replies repeated for a coordinate
-    are identical copies, so one body per coordinate is kept before parsing."""
-    one = replies.groupBy("lat", "longitude").agg(F.max("body").alias("body"))
+    are identical copies, so exact duplicates are dropped (a hash aggregation on the
+    row) before parsing."""
+    one = replies.select("lat", "longitude", "body").distinct()
     return one.select("lat", "longitude",
                       reply_business(F.col("body"), poi_path).alias("business"))
 
 
+def attach_business_district(events: DataFrame, districts: DataFrame) -> DataFrame:
+    """Adds ``business`` (null when the coordinate has no stored reply) by an exact
+    match on the (lat, longitude) text. ``districts`` is unique on the coordinate and
+    is broadcast only when proven small."""
+    from bidscope.operators.joins import lookup_join
+    return lookup_join(events, districts.select("lat", "longitude", "business"),
+                       ["lat", "longitude"], "left")
+
+
 def coordinates_without_reply(events: DataFrame, replies: DataFrame) -> DataFrame:
     """Logged coordinates with no stored reply, with their event counts: the work list
     for the next geocoding fetch."""

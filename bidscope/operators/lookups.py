@@ -7,7 +7,7 @@ with no trimming; for a repeated key the last line (highest ``line_no``) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import non_empty
@@ -44,45 +44,52 @@ def publish_app_dictionary(current: DataFrame, entries: DataFrame) -> DataFrame:
     return updates.unionByName(kept)
 
 
-def _name_groups(funnel: DataFrame, lookup: DataFrame, miss_name) -> DataFrame:
-    """Replace empty app names from ``lookup`` (appid, dict_name); a miss gets
-    ``miss_name``. ``funnel`` is pre-aggregated by (appname, appid)."""
-    named = lookup_join(funnel, lookup, "appid", "left")
+def events_with_app_id(events: DataFrame) -> DataFrame:
+    """Events whose app id is non-empty (the app reports skip the others)."""
+    return events.where(F.col("appid") != "")
+
+
+def fill_app_name(df: DataFrame, apps: DataFrame, default) -> DataFrame:
+    """Replaces an empty or null ``appname`` by the lookup's name for ``appid`` (even an
+    empty one); ids the lookup lacks get ``default`` (a Column or text). ``apps`` is
+    unique on ``appid`` and is broadcast only when proven small."""
+    default = default if isinstance(default, Column) else F.lit(default).cast("string")
+    lk = apps.select("appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit"))
+    named = lookup_join(df, lk, "appid", "left")
     name = (F.when(non_empty("appname"), F.col("appname"))
-            .when(F.col("_hit"), F.col("dict_name"))
-            .otherwise(miss_name))
-    sums = [F.sum(c).cast("long").alias(c) for c in ("raw_requests", "valid_requests", "ad_requests")]
-    return named.groupBy(name.alias("appname")).agg(*sums)
+            .when(F.col("_hit"), F.col("_dict_name"))
+            .otherwise(default))
+    return named.withColumn("appname", name).drop("_dict_name", "_hit").select(*df.columns)
 
 
 def app_funnel(events: DataFrame, lookup: DataFrame, miss_name) -> DataFrame:
     """Request funnel per app name for events with an app id.
 
-    Events are first aggregated per (appname, appid), so the lookup join and the final
+    Events are first aggregated per (appname, appid), so the name lookup and the final
     regrouping only see one row per distinct pair, never one per event."""
     from bidscope.operators.reports import request_funnel
 
-    pre = request_funnel(events.where(F.col("appid") != ""), ["appname", "appid"])
-    lk = lookup.select("appid", F.col("appname").alias("dict_name"), F.lit(True).alias("_hit"))
-    return _name_groups(pre, lk, miss_name)
+    pre = request_funnel(events_with_app_id(events), ["appname", "appid"])
+    sums = [F.sum(c).cast("long").alias(c) for c in ("raw_requests", "valid_requests", "ad_requests")]
+    return fill_app_name(pre, lookup, miss_name).groupBy("appname").agg(*sums)
 
 
 def app_funnel_from_dictionary(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Funnel per app name, filling empty names from the parsed dictionary file;
     apps it lacks group under 不明确."""
-    return app_funnel(events, dictionary, F.lit(UNCLEAR_APP))
+    return app_funnel(events, dictionary, UNCLEAR_APP)
 
 
 def app_funnel_from_store(events: DataFrame, directory: DataFrame) -> DataFrame:
     """Funnel per app name, filling empty names from the published directory; all
     misses form one null group."""
-    return app_funnel(events, directory, F.lit(None).cast("string"))
+    return app_funnel(events, directory, None)
 
 
 def unknown_app_ids(events: DataFrame, directory: DataFrame) -> DataFrame:
     """App ids in the log that the directory lacks, with their event counts and how
     many of those events have no app name. Counts are taken before the anti join."""
-    counts = (events.where(F.col("appid") != "")
+    counts = (events_with_app_id(events)
               .groupBy("appid")
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_if(~non_empty("appname")).alias("nameless_events")))

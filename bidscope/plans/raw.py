@@ -117,7 +117,7 @@ def ingested_ad_log(spark: SparkSession, folder: str) -> DataFrame:
     return P.parse_ad_log(_raw(spark, folder))
 
 
-def ingest(spark: SparkSession, src: str, dst: str) -> None:
+def ingest_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
     """Raw text log at ``src`` to the typed Parquet log at ``dst`` (fails if ``dst``
     exists). One narrow stage: scan, split, filter, type, write; no shuffle."""
     P.parse_ad_log(read_raw_log(spark, src)).write.mode("errorifexists").parquet(dst)

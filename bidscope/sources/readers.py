@@ -51,3 +51,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_stop_word_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stop-word file: one word per line, taken exactly as written."""
     return spark.read.text(path).withColumnRenamed("value", "word")
+
+
+def read_app_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """An ``appid:appname`` text file as one name per app id, the last line winning."""
+    from bidscope.operators.lookups import parse_app_dictionary
+    return parse_app_dictionary(read_numbered_lines(spark, path))
+
+
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """A stop-word text file as a set of exact words."""
+    from bidscope.operators.lookups import stop_word_set
+    return stop_word_set(read_stop_word_lines(spark, path))

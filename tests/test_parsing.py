@@ -130,7 +130,7 @@ def test_numeric_parse_failures_against_python(spark, small):
 def test_ingest_round_trip(spark, small, scratch):
     lines = spark.read.parquet(f"{small}/raw_log_lines.parquet")
     lines.select("line").write.text(f"{scratch}/text")
-    raw.ingest(spark, f"{scratch}/text", f"{scratch}/typed")
+    raw.ingest_to_parquet(spark, f"{scratch}/text", f"{scratch}/typed")
     typed = spark.read.parquet(f"{scratch}/typed")
     assert _types(typed.schema) == _types(ad_log_schema())
     # Text files end lines at \n, \r\n or \r, so a trailing \r is not part of a line.
