@@ -82,18 +82,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
+    # Undirected edges plus a self-loop on every node, so a node's own label takes
+    # part in its neighbourhood minimum and its previous label travels along.
     und = saved(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                 .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                .unionByName(edges.select(F.col("src").alias("a"), F.col("src").alias("b")))
+                .unionByName(edges.select(F.col("dst").alias("a"), F.col("dst").alias("b")))
                 .distinct(), "edges")
-    # Round zero: the smallest of a node and its direct neighbours (self-edges included).
-    labels = (und.groupBy(F.col("a").alias("node"))
-              .agg(F.least(F.min("b"), F.first("a")).alias("label")))
+    # Round zero: the smallest of a node and its direct neighbours.
+    labels = und.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     for k in range(max_rounds):
-        nb = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-              .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(nb, "node")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", "nl").alias("label")))
+        stepped = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
+                   .groupBy(F.col("a").alias("node"))
+                   .agg(F.min("nl").alias("label"),
+                        F.min(F.when(F.col("a") == F.col("b"), F.col("nl"))).alias("old")))
         parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("ll"))
         jumped = saved(stepped.join(parents, "label", "left")
                        .select("node", "old",
