@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bidscope.plans import dictionary, geo, identity, model, profiles, raw, reports, streams
+from bidscope.plans import (dictionary, geo, identity, model, profiles, quality, raw, reports,
+                            streams)
 
 JOBS = {
     "region_kpis": reports.region_kpis,
@@ -65,6 +66,8 @@ JOBS = {
     "linked_user_profiles": profiles.linked_user_profiles,
     "custom_tag_profiles": profiles.custom_tag_profiles,
     "click_probability_model": model.click_probability_model,
+    "arrival_delay_profile": quality.arrival_delay_profile,
+    "session_funnel": quality.session_funnel,
     "stream_region_kpis": streams.stream_region_kpis,
     "stream_app_dictionary_updates": streams.stream_app_dictionary_updates,
     "stream_user_tag_profiles": streams.stream_user_tag_profiles,

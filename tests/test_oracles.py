@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import dictionary, geo, identity, profiles, raw, reports
+from bidscope.plans import dictionary, geo, identity, profiles, quality, raw, reports
 from tests.conftest import duck_rows, normalize, rows_of, sort_key
 
 CASES = {
@@ -62,6 +62,8 @@ CASES = {
     "audience_members": (profiles.audience_members, profiles.AUDIENCE_MEMBERS_SQL),
     "top_keywords": (profiles.top_keywords, profiles.TOP_KEYWORDS_SQL),
     "linked_user_profiles": (profiles.linked_user_profiles, profiles.LINKED_USER_PROFILES_SQL),
+    "arrival_delay_profile": (quality.arrival_delay_profile, quality.ARRIVAL_DELAY_PROFILE_SQL),
+    "session_funnel": (quality.session_funnel, quality.SESSION_FUNNEL_SQL),
 }
 
 ORDERED = {"city_counts", "province_counts"}
