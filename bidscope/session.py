@@ -8,15 +8,21 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "bidscope",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution (coalescing, skew-join splitting) on.
-
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` so one shuffle
-    partition holds roughly 128-256 MB; AQE then coalesces small ones."""
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: str = "256m") -> SparkSession:
+    """A session with adaptive execution (partition coalescing, skew-join splitting) on.
+
+    On a cluster leave ``master`` unset and size ``shuffle_partitions`` so that one
+    shuffle partition of the largest stage holds about 256 MB (for a 100 TB log whose
+    first shuffle carries a few TB after partial aggregation, some 10,000-20,000); AQE
+    then coalesces small partitions and splits skewed ones. Scan splits are
+    ``max_partition_bytes`` each."""
     b = (SparkSession.builder.appName(app_name)
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
          .config("spark.ui.enabled", "false"))
     if master:
         b = b.master(master)

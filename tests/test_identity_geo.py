@@ -100,6 +100,7 @@ def _java_form_encode(text: str) -> str:
 
 
 def test_geocode_request_signature(spark):
+    # "test-key" and "test-secret" are made-up credentials for this test.
     df = spark.createDataFrame([("39.10", "116.10"), ("39.10", "116.10"), ("", "1"), ("1 ~", "2*")],
                                "lat string, longitude string")
     got = {(r.lat, r.longitude): r.request for r in G.geocode_requests(df, "test-key", "test-secret").collect()}
@@ -114,6 +115,7 @@ def test_geocode_request_signature(spark):
 
 
 def test_reply_parser_branches(spark):
+    # Made-up replies, including deliberately broken ones, for this test.
     wrap = "renderReverse&&renderReverse({})"
     cases = [
         (wrap.format('{"result":{"business":"Area 1"}}'), "Area 1"),

@@ -79,6 +79,7 @@ def _fields(**overrides) -> list[str]:
 
 
 def test_field_counts_and_quotes(spark):
+    # Made-up log lines, some deliberately damaged, for this test.
     base = _fields(requestmode="2", title='"a,b"')
     lines = [
         _line(_fields()[:84]),                 # 84 fields: dropped

@@ -46,6 +46,7 @@ def test_region_tags_skip_blanks(spark):
 
 
 def test_tag_counts_with_lookups_and_stop_words(spark):
+    # Made-up events, dictionary and districts for this test.
     events = spark.createDataFrame(
         [("s1", "A1", "", "abc|stop", "1.0", "2.0"),
          ("s2", "A1", "", "abc", "1.0", "2.0"),
