@@ -15,6 +15,20 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def all_have_at_most(tables: list[DataFrame], rows: int) -> bool:
+    """True when every table has at most ``rows`` rows, checked in one Spark job (the
+    tables' limited scans run as parallel stages). Scans at most ``rows + 1`` rows of
+    each."""
+    if not tables:
+        return True
+    tagged = [t.limit(rows + 1).select(F.lit(i).alias("_table")) for i, t in enumerate(tables)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = union.groupBy("_table").count().collect()
+    return all(r["count"] <= rows for r in counts)
+
+
 def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``left`` to a lookup table, broadcasting the lookup only when its row

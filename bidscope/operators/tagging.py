@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bidscope.functions import tags as T
 from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
-from bidscope.operators.joins import BROADCAST_ROW_LIMIT, has_at_most, lookup_join
+from bidscope.operators.joins import BROADCAST_ROW_LIMIT, all_have_at_most
 
 def _item(kind: str, a: Column, b: Column | None = None) -> Column:
     b = F.lit(None).cast("string") if b is None else b
@@ -60,11 +60,13 @@ def tag_items(families: Iterable[str]) -> Column:
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame | None, tag: str = "tag") -> DataFrame:
-    """Remove keyword tags whose word is a stop word (exact match)."""
+    """Remove keyword tags whose word is a stop word (exact match). The join strategy is
+    left to Spark: the planner broadcasts the stop list when its estimated size is under
+    the broadcast threshold and shuffles both sides otherwise."""
     if stop is None:
         return rows
     stop_tags = stop.select(F.concat(F.lit("K"), F.col("word")).alias(tag)).distinct()
-    return lookup_join(rows, stop_tags, tag, "left_anti").select(*rows.columns)
+    return rows.join(stop_tags, tag, "left_anti").select(*rows.columns)
 
 
 def _with_lookups(events: DataFrame, families: list[str], dictionary: DataFrame | None,
@@ -101,7 +103,7 @@ def event_tag_array(families: Iterable[str]) -> Column:
 def _lookups_are_small(families: list[str], dictionary: DataFrame | None,
                        districts: DataFrame | None, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     needed = [t for f, t in (("app", dictionary), ("district", districts)) if f in families]
-    return all(has_at_most(t, limit) for t in needed)
+    return all_have_at_most(needed, limit)
 
 
 def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] = T.FAMILIES,
