@@ -34,11 +34,17 @@ def unique_devices(events: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.count_distinct("user_key").alias("devices")))
 
 
-def approx_unique_devices(events: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct user keys per group with a HyperLogLog++ sketch of relative
-    standard deviation ``rsd``; one fixed-size sketch per group is merged across tasks."""
+def approx_unique_devices(events: DataFrame, keys: list[str], lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct user keys per group from a theta sketch per group.
+
+    A sketch keeps at most 2**lg_entries hashed keys, so memory per group is bounded;
+    sketches from all tasks are merged. Groups with fewer distinct keys than that are
+    counted exactly, and larger ones have a relative standard error of about
+    1/sqrt(2**lg_entries) (0.8 % at the default), so a 5 % error is over six standard
+    errors away."""
+    sketch = F.theta_sketch_agg("user_key", lg_entries)
     return (identified_events(events).groupBy(*text_keys(keys))
-            .agg(F.approx_count_distinct("user_key", rsd).cast("double").alias("devices_estimate")))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("devices_estimate")))
 
 
 def device_id_links(events: DataFrame) -> DataFrame:

@@ -134,3 +134,20 @@ def test_reply_parser_branches(spark):
     assert got == [e for _, e in cases]
     nested = df.select(G.reply_business(F.col("body"), "result.pois").alias("b")).collect()
     assert nested[3].b == "nested"
+
+
+def test_theta_estimate_on_a_large_group(spark):
+    # 60,000 made-up device ids in one group and 3 in another: the small group is
+    # counted exactly, the large one within 5 % even with a small sketch.
+    big = spark.range(60000).select(F.lit("P").alias("provincename"), F.lit("C").alias("cityname"),
+                                    F.concat(F.lit("d"), F.col("id").cast("string")).alias("imei"))
+    small = spark.createDataFrame([("Q", "C", "x"), ("Q", "C", "y"), ("Q", "C", "z"), ("Q", "C", "x")],
+                                  "provincename string, cityname string, imei string")
+    events = big.unionByName(small)
+    for c in ID_COLUMNS:
+        if c != "imei":
+            events = events.withColumn(c, F.lit(None).cast("string"))
+    got = {r.provincename: r.devices_estimate
+           for r in ID.approx_unique_devices(events, ["provincename", "cityname"], lg_entries=12).collect()}
+    assert got["Q"] == 3.0
+    assert abs(got["P"] - 60000) <= 0.05 * 60000
