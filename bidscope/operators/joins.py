@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A lookup side is broadcast only when it has at most this many rows; above it the
@@ -36,3 +36,19 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     if has_at_most(right, max_broadcast_rows):
         right = F.broadcast(right)
     return left.join(right, on, how)
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, on: list[str], salt_of: Column,
+                     salts: int = 32) -> DataFrame:
+    """Left join for a large ``left`` whose join keys may be very skewed (one key can
+    hold a third of the rows) and a ``right`` side that is unique on ``on`` but too
+    large to broadcast.
+
+    Each left row gets a salt in ``[0, salts)`` from a hash of ``salt_of`` (a column of
+    the row, so the salt is the same when a lost task recomputes the row), and the right
+    side is repeated once per salt. A hot key's rows are thereby spread over ``salts``
+    shuffle partitions instead of one."""
+    salt = F.pmod(F.xxhash64(salt_of), F.lit(salts)).cast("int")
+    salted_left = left.withColumn("_salt", salt)
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_left.join(salted_right, on + ["_salt"], "left").drop("_salt")

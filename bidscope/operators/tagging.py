@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bidscope.functions import tags as T
 from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
-from bidscope.operators.joins import BROADCAST_ROW_LIMIT, all_have_at_most
+from bidscope.operators.joins import BROADCAST_ROW_LIMIT, all_have_at_most, salted_left_join
 
 def _item(kind: str, a: Column, b: Column | None = None) -> Column:
     b = F.lit(None).cast("string") if b is None else b
@@ -73,18 +73,20 @@ def _with_lookups(events: DataFrame, families: list[str], dictionary: DataFrame
                   districts: DataFrame | None, small: bool) -> DataFrame:
     """Events joined to the app dictionary (``_dict_name``, ``_hit``) and the district
     table (``_business``) as far as ``families`` need them. With ``small`` the lookups
-    are broadcast (their size was checked); otherwise Spark picks the join."""
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
+    are broadcast (their size was checked). Otherwise the joins shuffle, salted so that
+    a hot app id or a hot coordinate (blank coordinates are common) is spread over many
+    tasks."""
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if small:
+            return left.join(F.broadcast(right), on, "left")
+        return salted_left_join(left, right, on, F.concat_ws("|", "sessionid", "requestdate"))
 
     if "app" in families:
-        events = events.join(side(dictionary.select(
-            "appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit"))),
-            "appid", "left")
+        events = join(events, dictionary.select(
+            "appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit")), ["appid"])
     if "district" in families:
-        events = events.join(side(districts.select(
-            "lat", "longitude", F.col("business").alias("_business"))),
-            ["lat", "longitude"], "left")
+        events = join(events, districts.select(
+            "lat", "longitude", F.col("business").alias("_business")), ["lat", "longitude"])
     return events
 
 
@@ -197,12 +199,13 @@ def audience_members(profiles: DataFrame, tags: list[str]) -> DataFrame:
 
 
 def event_tags(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
-               stop: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+               stop: DataFrame, extra: Mapping[str, Column] | None = None,
+               max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every (event, tag) pair in one scan: ``sessionid``, ``tag``, ``weight`` (1, or
     the weight a custom tagger gives). Rows compare as a multiset; repeated events
     repeat their tags. The lookups are broadcast when proven small."""
     families = list(T.FAMILIES)
-    small = _lookups_are_small(families, dictionary, districts)
+    small = _lookups_are_small(families, dictionary, districts, max_broadcast_rows)
     joined = _with_lookups(events, families, dictionary, districts, small)
     weighted = F.transform(event_tag_array(families), lambda t: F.struct(
         t.alias("tag"), F.lit(1).cast("long").alias("weight")))

@@ -100,3 +100,13 @@ def test_both_weight_paths_agree(spark, small):
     broadcast_path = TG.user_profiles(events, d, g, s)
     aggregate_first = TG.user_profiles(events, d, g, s, max_broadcast_rows=0)
     assert sorted(map(tuple, broadcast_path.collect())) == sorted(map(tuple, aggregate_first.collect()))
+
+
+def test_event_tags_broadcast_and_salted_paths_agree(spark, odd):
+    from bidscope.plans import inputs
+    events = inputs.events(spark, odd)
+    d, g, s = inputs.dictionary(spark, odd), inputs.districts(spark, odd), inputs.stop_words(spark, odd)
+    broadcast_path = TG.event_tags(events, d, g, s)
+    salted = TG.event_tags(events, d, g, s, max_broadcast_rows=0)
+    assert salted.count() == broadcast_path.count()
+    assert salted.exceptAll(broadcast_path).count() == 0
