@@ -25,9 +25,10 @@ from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
 from bidscope.operators.joins import BROADCAST_ROW_LIMIT, all_have_at_most, salted_left_join
 
-def _item(kind: str, a: Column, b: Column | None = None) -> Column:
+def _item(kind: str, a: Column, b: Column | None = None, w: Column | None = None) -> Column:
     b = F.lit(None).cast("string") if b is None else b
-    return F.struct(F.lit(kind).alias("_kind"), a.alias("_a"), b.alias("_b"))
+    w = F.lit(1).cast("long") if w is None else w.cast("long")
+    return F.struct(F.lit(kind).alias("_kind"), a.alias("_a"), b.alias("_b"), w.alias("_w"))
 
 
 def _direct_arrays(families: Iterable[str]) -> list[Column]:
@@ -37,12 +38,14 @@ def _direct_arrays(families: Iterable[str]) -> list[Column]:
     return [rules[f]() for f in families if f in rules]
 
 
-def tag_items(families: Iterable[str]) -> Column:
-    """Per event: an array of (kind, a, b) items. Kind T is a finished tag in ``a``;
-    kind A asks for the dictionary name of app id ``a``; kind G asks for the district
-    of coordinate (``a``, ``b``)."""
+def tag_items(families: Iterable[str], extra: Mapping[str, Column] | None = None) -> Column:
+    """Per event: an array of (kind, a, b, weight) items. Kind T is a finished tag in
+    ``a``; kind A asks for the dictionary name of app id ``a``; kind G asks for the
+    district of coordinate (``a``, ``b``). Built-in tags weigh 1; ``extra`` taggers
+    bring their own weights."""
     families = list(families)
-    items = []
+    items = [F.transform(column, lambda t: _item("T", t.getField("tag"), w=t.getField("weight")))
+             for column in (extra or {}).values()]
     direct = _direct_arrays(families)
     if direct:
         items.append(F.transform(F.concat(*direct), lambda t: _item("T", t)))
@@ -111,8 +114,11 @@ def _lookups_are_small(families: list[str], dictionary: DataFrame | None,
 def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] = T.FAMILIES,
                 dictionary: DataFrame | None = None, districts: DataFrame | None = None,
                 stop: DataFrame | None = None,
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Sum of tag weights (events carrying the tag) per group of ``keys``.
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Sum of tag weights per group of ``keys``: for built-in tags the number of events
+    carrying the tag, for ``extra`` taggers (Columns of ``array<struct<tag, weight>>``)
+    the sum of the weights they give.
 
     When the lookup tables are proven small they are broadcast and every event is tagged
     in one pass before a single aggregation. Otherwise the events' tags and lookup keys
@@ -122,21 +128,27 @@ def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] =
     families = list(families)
     if _lookups_are_small(families, dictionary, districts, max_broadcast_rows):
         tagged = _with_lookups(events, families, dictionary, districts, small=True)
-        rows = tagged.select(*keys, F.explode(event_tag_array(families)).alias("tag"))
-        key_names = [c for c in rows.columns if c != "tag"]
-        counted = rows.groupBy(*key_names, "tag").agg(F.count(F.lit(1)).alias("weight"))
+        weighted = F.transform(event_tag_array(families), lambda t: F.struct(
+            t.alias("tag"), F.lit(1).cast("long").alias("weight")))
+        for column in (extra or {}).values():
+            weighted = F.concat(weighted, F.transform(column, lambda t: F.struct(
+                t.getField("tag").alias("tag"), t.getField("weight").cast("long").alias("weight"))))
+        rows = tagged.select(*keys, F.inline(weighted)).where(F.col("tag").isNotNull())
+        key_names = [c for c in rows.columns if c not in ("tag", "weight")]
+        counted = rows.groupBy(*key_names, "tag").agg(F.sum("weight").cast("long").alias("weight"))
         if "keyword" in families:
             counted = drop_stop_words(counted, stop)
         return counted
-    return _weights_after_aggregation(events, keys, families, dictionary, districts, stop)
+    return _weights_after_aggregation(events, keys, families, dictionary, districts, stop, extra)
 
 
 def _weights_after_aggregation(events: DataFrame, keys: list[Column], families: list[str],
                                dictionary: DataFrame | None, districts: DataFrame | None,
-                               stop: DataFrame | None) -> DataFrame:
-    rows = events.select(*keys, F.inline(tag_items(families)))
-    key_names = [c for c in rows.columns if c not in ("_kind", "_a", "_b")]
-    agg = rows.groupBy(*key_names, "_kind", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+                               stop: DataFrame | None,
+                               extra: Mapping[str, Column] | None = None) -> DataFrame:
+    rows = events.select(*keys, F.inline(tag_items(families, extra)))
+    key_names = [c for c in rows.columns if c not in ("_kind", "_a", "_b", "_w")]
+    agg = rows.groupBy(*key_names, "_kind", "_a", "_b").agg(F.sum("_w").alias("_n"))
     kind = F.col("_kind")
     tag = F.when(kind == "T", F.col("_a"))
     if "app" in families:
@@ -167,12 +179,14 @@ def tag_counts(events: DataFrame, family: str, dictionary: DataFrame | None = No
 
 def user_profiles(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
                   stop: DataFrame, families: Iterable[str] = T.FAMILIES,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                  extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Weighted tag profile per user key: one row per (user_key, tag) with the number
-    of the user's events carrying the tag. Only events with an id take part."""
+    of the user's events carrying the tag (plus the weights of any ``extra`` taggers).
+    Only events with an id take part."""
     ident = identified_events(events)
     return tag_weights(ident, [F.col("user_key")], families, dictionary, districts, stop,
-                       max_broadcast_rows)
+                       max_broadcast_rows, extra)
 
 
 def profile_maps(profiles: DataFrame) -> DataFrame:

@@ -255,10 +255,8 @@ def example_taggers() -> dict[str, Column]:
 
 def custom_tag_profiles(spark: SparkSession, folder: str,
                         taggers: dict[str, Column] | None = None) -> DataFrame:
-    """User profiles with user-supplied tag families added to the built-in ones."""
-    events = inputs.events(spark, folder)
+    """User profiles with user-supplied tag families added to the built-in ones, in the
+    same single scan and aggregation as the built-in profile."""
     d, g, s = _lookups(spark, folder)
-    ident = ID.identified_events(events)
-    builtin = TG.tag_weights(ident, [F.col("user_key")], T.FAMILIES, d, g, s)
-    custom = TG.custom_tag_weights(ident, [F.col("user_key")], taggers or example_taggers())
-    return builtin.unionByName(custom)
+    return TG.user_profiles(inputs.events(spark, folder), d, g, s,
+                            extra=taggers or example_taggers())

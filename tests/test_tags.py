@@ -110,3 +110,16 @@ def test_event_tags_broadcast_and_salted_paths_agree(spark, odd):
     salted = TG.event_tags(events, d, g, s, max_broadcast_rows=0)
     assert salted.count() == broadcast_path.count()
     assert salted.exceptAll(broadcast_path).count() == 0
+
+
+def test_custom_families_join_the_profile_on_both_paths(spark, small):
+    from bidscope.plans import inputs, profiles
+    events = inputs.events(spark, small)
+    d, g, s = inputs.dictionary(spark, small), inputs.districts(spark, small), inputs.stop_words(spark, small)
+    taggers = profiles.example_taggers()
+    builtin = TG.user_profiles(events, d, g, s)
+    custom = TG.custom_tag_weights(TG.identified_events(events), [F.col("user_key")], taggers)
+    expected = sorted(map(tuple, builtin.unionByName(custom).collect()))
+    for limit in (TG.BROADCAST_ROW_LIMIT, 0):
+        got = TG.user_profiles(events, d, g, s, max_broadcast_rows=limit, extra=taggers)
+        assert sorted(map(tuple, got.collect())) == expected
