@@ -67,16 +67,24 @@ def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, che
     events = _events_stream(spark, source, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(TG.user_profiles(batch, dictionary, districts, stop), out, batch_id)
+        sinks.write_increment(TG.user_profiles(batch, dictionary, districts, stop), out, batch_id)
 
     _run(events.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def read_user_tag_profiles(spark: SparkSession, out: str) -> DataFrame:
-    """Current (user_key, tag, weight) of a profile stream."""
+    """Current (user_key, tag, weight) of a profile stream: the newest compacted totals
+    plus the increments written since."""
     return sinks.summed_per_key(spark, out, ["user_key", "tag"], "weight")
 
 
+def compact_user_tag_profiles(spark: SparkSession, out: str) -> int:
+    """Folds the increments of a profile stream into a new totals snapshot, so reads stay
+    proportional to the recent increments rather than the stream's whole history. Safe
+    to run while the stream runs."""
+    return sinks.compact(spark, out, ["user_key", "tag"], "weight")
+
+
 def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataFrame,
                               out: str, checkpoint: str,
                               files_per_batch: int | None = None) -> None:

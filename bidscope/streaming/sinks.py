@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,63 @@ def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _increments(table: str) -> str:
+    return f"{table.rstrip('/')}/increments"
+
+
+def _totals(table: str) -> str:
+    return f"{table.rstrip('/')}/totals"
+
+
+def write_increment(df: DataFrame, table: str, batch_id: int) -> None:
+    """Stores one micro-batch's increments (delta-style state)."""
+    write_batch(df, _increments(table), batch_id)
+
+
+def _latest_totals(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """(batch id the newest compacted totals cover, those totals) or (-1, None)."""
+    try:
+        totals = spark.read.parquet(_totals(table))
+    except AnalysisException:
+        return -1, None
+    upto = totals.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return upto, totals.where(F.col("upto") == upto).drop("upto")
+
+
 def summed_per_key(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
-    """For delta-style batches (each holding increments), the total per key."""
-    return (read_batches(spark, table).groupBy(*keys)
-            .agg(F.sum(value).cast("long").alias(value)))
+    """For delta-style state, the total per key: the newest compacted totals plus the
+    increments written after them (older increments are pruned by their folder)."""
+    upto, totals = _latest_totals(spark, table)
+    try:
+        later = (spark.read.parquet(_increments(table)).where(F.col(BATCH) > upto)
+                 .select(*keys, value))
+    except AnalysisException:
+        later = None
+    parts = [p for p in (totals, later) if p is not None]
+    if not parts:
+        raise ValueError(f"no state written under {table}")
+    merged = parts[0] if len(parts) == 1 else parts[0].select(*keys, value).unionByName(parts[1])
+    return merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], value: str) -> int:
+    """Writes the current totals as a new compacted snapshot (``totals/upto=<batch>``),
+    so later reads only add the increments written after it. Nothing is deleted; returns
+    the batch id the newest snapshot covers, or -1 when nothing was written yet."""
+    base, old = _latest_totals(spark, table)
+    try:
+        increments = spark.read.parquet(_increments(table))
+    except AnalysisException:
+        return base
+    newest = increments.agg(F.max(BATCH)).first()[0]
+    if newest is None or newest <= base:
+        return base
+    # Cut at ``newest`` so that increments written meanwhile wait for the next snapshot.
+    current = (increments.where((F.col(BATCH) > base) & (F.col(BATCH) <= newest))
+               .select(*keys, value))
+    merged = current if old is None else old.select(*keys, value).unionByName(current)
+    snapshot = merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+    snapshot.write.mode("overwrite").parquet(f"{_totals(table)}/upto={newest:012d}")
+    return newest

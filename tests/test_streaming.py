@@ -52,9 +52,14 @@ def test_profile_stream_resume(spark, small, scratch):
                inputs.stop_words(spark, small))
     _feed(files[:1], src)
     jobs.run_user_tag_profiles_stream(spark, src, out, ck, *lookups)
+    assert jobs.compact_user_tag_profiles(spark, out) == 0
     _feed(files[1:], src)
     jobs.run_user_tag_profiles_stream(spark, src, out, ck, *lookups, files_per_batch=1)
-    assert _same(jobs.read_user_tag_profiles(spark, out), profiles.user_tag_profiles(spark, small))
+    expected = profiles.user_tag_profiles(spark, small)
+    assert _same(jobs.read_user_tag_profiles(spark, out), expected)
+    assert jobs.compact_user_tag_profiles(spark, out) == 2
+    assert jobs.compact_user_tag_profiles(spark, out) == 2
+    assert _same(jobs.read_user_tag_profiles(spark, out), expected)
 
 
 def test_dictionary_stream_any_batching(spark, small, scratch):
