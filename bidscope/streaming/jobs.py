@@ -50,7 +50,7 @@ def run_region_kpis_stream(spark: SparkSession, source: str, out: str, checkpoin
     events = _events_stream(spark, source, files_per_batch)
     totals = events.groupBy(*R.text_keys(R.REGION)).agg(*measure_aggregates())
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: sinks.write_batch(df, out, bid)))
+              .foreachBatch(lambda df, bid: sinks.write_update(df, out, bid)))
     _run(writer, checkpoint)
 
 
@@ -59,6 +59,12 @@ def read_region_kpis(spark: SparkSession, out: str) -> DataFrame:
     return sinks.latest_per_key(spark, out, R.REGION)
 
 
+def compact_region_kpis(spark: SparkSession, out: str) -> int:
+    """Folds the written updates into one snapshot row per city, so reads stay
+    proportional to the number of cities plus recent updates."""
+    return sinks.compact_latest(spark, out, R.REGION)
+
+
 def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                  dictionary: DataFrame, districts: DataFrame,
                                  stop: DataFrame, files_per_batch: int | None = None) -> None:

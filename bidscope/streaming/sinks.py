@@ -24,15 +24,62 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """For upsert-style batches (each holding the current value of the keys it
-    touched), the row of each key from its latest batch."""
-    df = read_batches(spark, table)
-    values = [c for c in df.columns if c not in keys and c != BATCH]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+def _updates(table: str) -> str:
+    return f"{table.rstrip('/')}/updates"
+
+
+def write_update(df: DataFrame, table: str, batch_id: int) -> None:
+    """Stores one micro-batch's upserts (each row the current value of its key)."""
+    write_batch(df, _updates(table), batch_id)
+
+
+def _latest_rows(base: DataFrame | None, upto: int, updates: DataFrame | None,
+                 newest: int | None, keys: list[str]) -> DataFrame:
+    parts = []
+    if base is not None:
+        parts.append(base.withColumn(BATCH, F.lit(upto)))
+    if updates is not None:
+        later = updates.where(F.col(BATCH) > upto)
+        if newest is not None:
+            later = later.where(F.col(BATCH) <= newest)
+        parts.append(later)
+    if not parts:
+        raise ValueError("no state written yet")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in keys and c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """For upsert-style state, each key's newest row: the newest compacted snapshot,
+    overridden by updates written after it."""
+    upto, base = _latest_totals(spark, table)
+    return _latest_rows(base, upto, _read_or_none(spark, _updates(table)), None, keys)
+
+
+def compact_latest(spark: SparkSession, table: str, keys: list[str]) -> int:
+    """Writes each key's newest row as a compacted snapshot (``totals/upto=<batch>``).
+    Nothing is deleted; returns the batch id the newest snapshot covers (-1 if none)."""
+    upto, base = _latest_totals(spark, table)
+    updates = _read_or_none(spark, _updates(table))
+    if updates is None:
+        return upto
+    newest = updates.agg(F.max(BATCH)).first()[0]
+    if newest is None or newest <= upto:
+        return upto
+    snapshot = _latest_rows(base, upto, updates, newest, keys)
+    snapshot.write.mode("overwrite").parquet(f"{_totals(table)}/upto={newest:012d}")
+    return newest
+
+
 def _increments(table: str) -> str:
     return f"{table.rstrip('/')}/increments"
 

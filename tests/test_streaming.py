@@ -40,9 +40,13 @@ def test_region_kpis_resume_without_double_counting(spark, small, scratch):
     _feed(files[:2], src)
     jobs.run_region_kpis_stream(spark, src, out, ck, files_per_batch=1)
     jobs.run_region_kpis_stream(spark, src, out, ck, files_per_batch=1)  # nothing new
+    assert jobs.compact_region_kpis(spark, out) == 1
     _feed(files[2:], src)
     jobs.run_region_kpis_stream(spark, src, out, ck, files_per_batch=1)
-    assert _same(jobs.read_region_kpis(spark, out), reports.region_kpis(spark, small))
+    expected = reports.region_kpis(spark, small)
+    assert _same(jobs.read_region_kpis(spark, out), expected)
+    assert jobs.compact_region_kpis(spark, out) == 3
+    assert _same(jobs.read_region_kpis(spark, out), expected)
 
 
 def test_profile_stream_resume(spark, small, scratch):
