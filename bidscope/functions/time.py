@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Digits in the yyyy-MM-dd HH:mm:ss layout, with hours 00-23 and minutes and seconds
+# 00-59; impossible dates are caught when the timestamp is built.
+EVENT_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def event_time(text: Column | str = "requestdate") -> Column:

@@ -138,3 +138,14 @@ def test_ingest_round_trip(spark, small, scratch):
     expected = P.parse_ad_log(lines.select(F.regexp_replace("line", "\r$", "").alias("line")))
     assert typed.count() == expected.count()
     assert typed.exceptAll(expected).count() == 0 and expected.exceptAll(typed).count() == 0
+
+
+def test_event_time_reads_only_real_times(spark):
+    from bidscope.functions.time import event_day, event_hour, event_time
+    texts = ["2026-10-01 23:59:59", "2026/10/01 10:00:00", "", None, "2026-02-30 10:00:00",
+             "2026-10-01 24:00:00", "2026-10-01 10:60:00", "2026-10-01 10:00:60", "2026-10-01 7:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "requestdate string")
+    rows = df.select(event_time().alias("t"), event_day().alias("d"), event_hour().alias("h")).collect()
+    assert str(rows[0].t) == "2026-10-01 23:59:59" and str(rows[0].d) == "2026-10-01"
+    assert str(rows[0].h) == "2026-10-01 23:00:00"
+    assert all(r.t is None and r.d is None and r.h is None for r in rows[1:])
