@@ -3,7 +3,8 @@
 Two execution paths share the tag rules of ``functions.tags``:
 
 * ``event_tags`` lists every (event, tag) row. It joins each event to the app
-  dictionary and the district table, then expands all tag families in one scan.
+  dictionary and the district table (broadcast when proven small, else a salted
+  shuffle join that spreads hot keys), then expands all tag families in one scan.
 * ``tag_weights`` sums tag weights per group (all events, a user key, ...). When the
   dictionary and district table are proven small it broadcasts them and tags events in
   one pass before a single aggregation. Otherwise it first aggregates each event's tags
@@ -25,12 +26,20 @@ from bidscope.functions.text import non_empty
 from bidscope.operators.identity import identified_events
 from bidscope.operators.joins import BROADCAST_ROW_LIMIT, all_have_at_most, salted_left_join
 
+
 def _item(kind: str, a: Column, b: Column | None = None, w: Column | None = None) -> Column:
     b = F.lit(None).cast("string") if b is None else b
     w = F.lit(1).cast("long") if w is None else w.cast("long")
     return F.struct(F.lit(kind).alias("_kind"), a.alias("_a"), b.alias("_b"), w.alias("_w"))
 
 
+def _as_weighted(tagger: Column) -> Column:
+    """A custom tagger's items as ``struct<tag: string, weight: bigint>``."""
+    return F.transform(tagger, lambda t: F.struct(
+        t.getField("tag").cast("string").alias("tag"),
+        t.getField("weight").cast("long").alias("weight")))
+
+
 def _direct_arrays(families: Iterable[str]) -> list[Column]:
     rules = {"slot": T.slot_tags, "channel": T.channel_tags, "os": T.os_tags,
              "network": T.network_tags, "carrier": T.carrier_tags, "region": T.region_tags,
@@ -131,8 +140,7 @@ def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] =
         weighted = F.transform(event_tag_array(families), lambda t: F.struct(
             t.alias("tag"), F.lit(1).cast("long").alias("weight")))
         for column in (extra or {}).values():
-            weighted = F.concat(weighted, F.transform(column, lambda t: F.struct(
-                t.getField("tag").alias("tag"), t.getField("weight").cast("long").alias("weight"))))
+            weighted = F.concat(weighted, _as_weighted(column))
         rows = tagged.select(*keys, F.inline(weighted)).where(F.col("tag").isNotNull())
         key_names = [c for c in rows.columns if c not in ("tag", "weight")]
         counted = rows.groupBy(*key_names, "tag").agg(F.sum("weight").cast("long").alias("weight"))
@@ -224,8 +232,8 @@ def event_tags(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
     weighted = F.transform(event_tag_array(families), lambda t: F.struct(
         t.alias("tag"), F.lit(1).cast("long").alias("weight")))
     for column in (extra or {}).values():
-        weighted = F.concat(weighted, column)
-    rows = joined.select("sessionid", F.inline(weighted))
+        weighted = F.concat(weighted, _as_weighted(column))
+    rows = joined.select("sessionid", F.inline(weighted)).where(F.col("tag").isNotNull())
     return drop_stop_words(rows, stop)
 
 
