@@ -55,7 +55,7 @@ def device_id_links(events: DataFrame) -> DataFrame:
            .where(F.size("ids") >= 2))
     pairs = ids.select(F.explode(F.transform(
         F.sequence(F.lit(0), F.size("ids") - 2),
-        lambda i: F.transform(F.slice("ids", i + 2, 15), lambda b: F.struct(
+        lambda i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(
             F.element_at("ids", i + 1).alias("id_a"), b.alias("id_b"))))).alias("group"))
     return (pairs.select(F.inline("group"))
             .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("events")))
@@ -109,8 +109,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                        f"round-{k:03d}")
         labels = jumped.select("node", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"id groups did not settle within {max_rounds} rounds")
 
 
 def device_id_groups(events: DataFrame) -> DataFrame:
