@@ -78,8 +78,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     its neighbours, then jumps to its label's own label. The edges and each round's
     labels are written as Parquet tables in a fresh folder below the shared
     ``spark.checkpoint.dir``: that cuts the lineage, computes each round once, and lets
-    a lost executor recover from the last finished round. Stops when no label changes.
-    Returns ``node``, ``label``.
+    a lost executor recover from the last finished round. Stops when no label changes,
+    and fails rather than return unsettled labels after ``max_rounds``. Returns
+    ``node``, ``label``.
     """
     spark = edges.sparkSession
     run = new_run_folder(spark, "id-groups")

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +70,19 @@ def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, che
                                  dictionary: DataFrame, districts: DataFrame,
                                  stop: DataFrame, files_per_batch: int | None = None) -> None:
     """Profiles every not-yet-seen ad-log file of ``source`` and stores the weight
-    increments per (user_key, tag) in ``out``."""
+    increments per (user_key, tag) in ``out``. The static lookups are persisted (memory,
+    spilling to disk) for the life of the run, since every micro-batch reads them."""
     events = _events_stream(spark, source, files_per_batch)
+    lookups = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in (dictionary, districts, stop)]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_increment(TG.user_profiles(batch, dictionary, districts, stop), out, batch_id)
+        sinks.write_increment(TG.user_profiles(batch, *lookups), out, batch_id)
 
-    _run(events.writeStream.foreachBatch(upsert), checkpoint)
+    try:
+        _run(events.writeStream.foreachBatch(upsert), checkpoint)
+    finally:
+        for t in lookups:
+            t.unpersist()
 
 
 def read_user_tag_profiles(spark: SparkSession, out: str) -> DataFrame:
