@@ -70,17 +70,21 @@ def id_edges(events: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_levels: int = 64) -> DataFrame:
     """Smallest node (binary text order) of each node's connected component.
 
-    Min-label propagation with pointer jumping over DataFrames. A node starts with the
-    smallest of itself and its neighbours; every round it takes the smallest label among
-    its neighbours, then jumps to its label's own label. The edges and each round's
-    labels are written as Parquet tables in a fresh folder below the shared
-    ``spark.checkpoint.dir``: that cuts the lineage, computes each round once, and lets
-    a lost executor recover from the last finished round. Stops when no label changes,
-    and fails rather than return unsettled labels after ``max_rounds``. Returns
-    ``node``, ``label``.
+    Label contraction over DataFrames. At each level every node takes the smallest node
+    of its closed neighbourhood as its label; nodes sharing a label are connected through
+    it, so the graph is contracted to one node per label, keeping only edges between
+    different labels. The contracted graph is solved the same way until no edge is left,
+    and the labels are composed back down the levels. The edge set shrinks at every
+    level, so the work after the first level is small. The component's smallest node is
+    its own label at the first level, so it is the final label of every node in it.
+
+    Each level's edges and labels are written as Parquet tables in a fresh folder below
+    the shared ``spark.checkpoint.dir``: that cuts the lineage, computes each level
+    once, and lets a lost executor recover from the last finished level. Fails rather
+    than return unsettled labels after ``max_levels``. Returns ``node``, ``label``.
     """
     spark = edges.sparkSession
     run = new_run_folder(spark, "id-groups")
@@ -89,29 +93,34 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    # Undirected edges plus a self-loop on every node, so a node's own label takes
-    # part in its neighbourhood minimum and its previous label travels along.
-    und = saved(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                .unionByName(edges.select(F.col("src").alias("a"), F.col("src").alias("b")))
-                .unionByName(edges.select(F.col("dst").alias("a"), F.col("dst").alias("b")))
-                .distinct(), "edges")
-    # Round zero: the smallest of a node and its direct neighbours.
-    labels = und.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-    for k in range(max_rounds):
-        stepped = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-                   .groupBy(F.col("a").alias("node"))
-                   .agg(F.min("nl").alias("label"),
-                        F.min(F.when(F.col("a") == F.col("b"), F.col("nl"))).alias("old")))
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = saved(stepped.join(parents, "label", "left")
-                       .select("node", "old",
-                               F.least("label", F.coalesce("ll", "label")).alias("label")),
-                       f"round-{k:03d}")
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"id groups did not settle within {max_rounds} rounds")
+    def with_self_loops(e: DataFrame) -> DataFrame:
+        return e.unionByName(e.select("a", F.col("a").alias("b"))).distinct()
+
+    # Undirected edges plus a self-loop on every node.
+    current = saved(with_self_loops(
+        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))), "edges-000")
+    levels = []
+    for level in range(max_levels):
+        labels = saved(current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")),
+                       f"labels-{level:03d}")
+        levels.append(labels)
+        la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
+        lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
+        contracted = (current.join(la, "a").join(lb, "b")
+                      .where(F.col("la") != F.col("lb"))
+                      .select(F.col("la").alias("a"), F.col("lb").alias("b")))
+        current = saved(with_self_loops(contracted), f"edges-{level + 1:03d}")
+        if current.limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"id groups did not settle within {max_levels} levels")
+    final = levels[-1]
+    for labels in reversed(levels[:-1]):
+        deeper = final.select(F.col("node").alias("label"), F.col("label").alias("deeper"))
+        final = (labels.join(deeper, "label", "left")
+                 .select("node", F.coalesce("deeper", "label").alias("label")))
+    return final
 
 
 def device_id_groups(events: DataFrame) -> DataFrame:
