@@ -203,12 +203,15 @@ def top_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20,
-                        tracked: int = 10000) -> DataFrame:
+                        tracked: int = 100_000) -> DataFrame:
     """Estimated ``k`` most frequent keywords from a frequent-items sketch.
 
-    Each task builds a fixed-size sketch over its events' kept keywords; the sketches
-    merge into one, so memory and shuffle stay bounded however many distinct keywords
-    there are. Stop words are removed before sketching."""
+    Each task builds a sketch of at most ``tracked`` items over its events' kept
+    keywords (it starts small and grows only as needed); the sketches merge into one, so
+    memory and shuffle stay bounded however many distinct keywords there are. A count's
+    error is at most a few times ``total / tracked``, so ``tracked`` is set well above
+    the number of keywords whose counts must be estimated to a few percent. Stop words
+    are removed before sketching."""
     events = inputs.events(spark, folder)
     tokens = events.select(F.explode(T.keyword_tokens()).alias("keyword"))
     kept = tokens.join(inputs.stop_words(spark, folder).withColumnRenamed("word", "keyword"),
