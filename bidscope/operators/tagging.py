@@ -220,13 +220,15 @@ def audience_members(profiles: DataFrame, tags: list[str]) -> DataFrame:
             .where(F.col("_hits") == len(wanted)).select("user_key"))
 
 
-def event_tags(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
-               stop: DataFrame, extra: Mapping[str, Column] | None = None,
-               max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def event_tags(events: DataFrame, dictionary: DataFrame | None, districts: DataFrame | None,
+               stop: DataFrame | None, extra: Mapping[str, Column] | None = None,
+               max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+               families: Iterable[str] = T.FAMILIES) -> DataFrame:
     """Every (event, tag) pair in one scan: ``sessionid``, ``tag``, ``weight`` (1, or
     the weight a custom tagger gives). Rows compare as a multiset; repeated events
-    repeat their tags. The lookups are broadcast when proven small."""
-    families = list(T.FAMILIES)
+    repeat their tags. The lookups are broadcast when proven small. ``families``
+    restricts the output to some tag families (then only their lookups are needed)."""
+    families = list(families)
     small = _lookups_are_small(families, dictionary, districts, max_broadcast_rows)
     joined = _with_lookups(events, families, dictionary, districts, small)
     weighted = F.transform(event_tag_array(families), lambda t: F.struct(
@@ -234,7 +236,7 @@ def event_tags(events: DataFrame, dictionary: DataFrame, districts: DataFrame,
     for column in (extra or {}).values():
         weighted = F.concat(weighted, _as_weighted(column))
     rows = joined.select("sessionid", F.inline(weighted)).where(F.col("tag").isNotNull())
-    return drop_stop_words(rows, stop)
+    return drop_stop_words(rows, stop) if "keyword" in families else rows
 
 
 def custom_tag_weights(events: DataFrame, keys: list[Column],

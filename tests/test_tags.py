@@ -123,3 +123,16 @@ def test_custom_families_join_the_profile_on_both_paths(spark, small):
     for limit in (TG.BROADCAST_ROW_LIMIT, 0):
         got = TG.user_profiles(events, d, g, s, max_broadcast_rows=limit, extra=taggers)
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_single_family_event_tags(spark, small):
+    from bidscope.plans import inputs
+    events = inputs.events(spark, small)
+    d, g, s = inputs.dictionary(spark, small), inputs.districts(spark, small), inputs.stop_words(spark, small)
+    all_tags = TG.event_tags(events, d, g, s)
+    for family, prefix in [("os", "D0001"), ("keyword", "K"), ("district", "SN"), ("slot", "L")]:
+        one = TG.event_tags(events, d if family == "app" else None, g if family == "district" else None,
+                            s if family == "keyword" else None, families=[family])
+        expected = all_tags.where(F.col("tag").startswith(prefix))
+        assert one.count() == expected.count()
+        assert one.exceptAll(expected).count() == 0
