@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from bidscope.functions.measures import MEASURES, measure_aggregates
@@ -38,21 +39,27 @@ def _events_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = (query_writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
+    """Starts the query. Without ``trigger`` it processes everything available now and
+    returns when done; with one (for example ``{"processingTime": "1 minute"}``) it keeps
+    running and the started query is returned."""
+    writer = query_writer.option("checkpointLocation", checkpoint)
+    if trigger is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(**trigger).start()
 
 
 def run_region_kpis_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> None:
+                           files_per_batch: int | None = None,
+                           trigger: dict | None = None) -> StreamingQuery | None:
     """Processes every not-yet-seen file of ``source`` (a folder or glob of ad-log
     Parquet files) and updates the per-city totals stored in ``out``."""
     events = _events_stream(spark, source, files_per_batch)
     totals = events.groupBy(*R.text_keys(R.REGION)).agg(*measure_aggregates())
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: sinks.write_update(df, out, bid)))
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, trigger)
 
 
 def read_region_kpis(spark: SparkSession, out: str) -> DataFrame:
@@ -68,18 +75,21 @@ def compact_region_kpis(spark: SparkSession, out: str) -> int:
 
 def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                  dictionary: DataFrame, districts: DataFrame,
-                                 stop: DataFrame, files_per_batch: int | None = None) -> None:
+                                 stop: DataFrame, files_per_batch: int | None = None,
+                                 trigger: dict | None = None) -> StreamingQuery | None:
     """Profiles every not-yet-seen ad-log file of ``source`` and stores the weight
     increments per (user_key, tag) in ``out``. The static lookups are persisted (memory,
-    spilling to disk) for the life of the run, since every micro-batch reads them."""
+    spilling to disk) for a run to completion, since every micro-batch reads them."""
     events = _events_stream(spark, source, files_per_batch)
     lookups = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in (dictionary, districts, stop)]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.write_increment(TG.user_profiles(batch, *lookups), out, batch_id)
 
+    if trigger is not None:
+        return _run(events.writeStream.foreachBatch(upsert), checkpoint, trigger)
     try:
-        _run(events.writeStream.foreachBatch(upsert), checkpoint)
+        return _run(events.writeStream.foreachBatch(upsert), checkpoint)
     finally:
         for t in lookups:
             t.unpersist()
@@ -100,7 +110,8 @@ def compact_user_tag_profiles(spark: SparkSession, out: str) -> int:
 
 def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataFrame,
                               out: str, checkpoint: str,
-                              files_per_batch: int | None = None) -> None:
+                              files_per_batch: int | None = None,
+                              trigger: dict | None = None) -> StreamingQuery | None:
     """Applies every not-yet-seen file of dictionary lines (Parquet ``line_no``,
     ``line``) to the directory. Snapshot ``out/batch=<n>`` is built from the newest
     snapshot before batch ``n`` (or ``directory`` for the first), so a replayed batch
@@ -123,7 +134,7 @@ def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataF
                   .select("appid", "w.appname", "w.line_no"))
         sinks.write_batch(merged, out, batch_id)
 
-    _run(lines.writeStream.foreachBatch(merge), checkpoint)
+    return _run(lines.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def _snapshot_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
@@ -145,7 +156,8 @@ def read_app_directory(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_hourly_kpis_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           lateness: str = "6 hours", files_per_batch: int | None = None) -> None:
+                           lateness: str = "6 hours", files_per_batch: int | None = None,
+                           trigger: dict | None = None) -> StreamingQuery | None:
     """Hourly measures by event time, appended to ``out`` as each hour closes."""
     events = (_events_stream(spark, source, files_per_batch)
               .withColumn("event_ts", event_instant())
@@ -156,5 +168,5 @@ def run_hourly_kpis_stream(spark: SparkSession, source: str, out: str, checkpoin
               .groupBy(F.window("event_ts", "1 hour").alias("w"), "hour")
               .agg(*measure_aggregates())
               .select("hour", *MEASURES))
-    _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out),
-         checkpoint)
+    return _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out),
+                checkpoint, trigger)

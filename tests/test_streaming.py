@@ -93,3 +93,15 @@ def test_watermark_drops_late_rows(spark, scratch):
         jobs.run_hourly_kpis_stream(spark, src, out, ck, lateness="6 hours")
     got = {str(r.hour): r.raw_requests for r in spark.read.parquet(out).collect()}
     assert got == {"2026-10-01 10:00:00": 2}
+
+
+def test_running_stream_with_a_trigger(spark, small, scratch):
+    files = _stage_in_order(spark, small, "ad_events", scratch, parts=2)
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _feed(files, src)
+    query = jobs.run_region_kpis_stream(spark, src, out, ck, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _same(jobs.read_region_kpis(spark, out), reports.region_kpis(spark, small))
