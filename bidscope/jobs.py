@@ -36,6 +36,7 @@ JOBS = {
     "publish_app_dictionary": dictionary.publish_app_dictionary,
     "stop_word_set": dictionary.stop_word_set,
     "unknown_app_ids": dictionary.unknown_app_ids,
+    "app_name_conflicts": dictionary.app_name_conflicts,
     "event_device_ids": identity.event_device_ids,
     "event_user_keys": identity.event_user_keys,
     "region_unique_devices": identity.region_unique_devices,

@@ -94,3 +94,16 @@ def unknown_app_ids(events: DataFrame, directory: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_if(~non_empty("appname")).alias("nameless_events")))
     return counts.join(directory.select("appid"), "appid", "left_anti")
+
+
+def app_name_conflicts(events: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per app id known to the directory: logged non-empty names that differ from the
+    directory name, as event and name counts."""
+    named = (events.where(non_empty("appname"))
+             .groupBy("appid", "appname").agg(F.count(F.lit(1)).alias("events")))
+    lk = directory.select("appid", F.col("appname").alias("directory_name"))
+    return (named.join(lk, "appid")
+            .where(F.col("appname") != F.col("directory_name"))
+            .groupBy("appid", "directory_name")
+            .agg(F.sum("events").cast("long").alias("conflicting_events"),
+                 F.count(F.lit(1)).alias("conflicting_names")))

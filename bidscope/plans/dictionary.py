@@ -32,6 +32,25 @@ GROUP BY appid
 """
 
 
+APP_NAME_CONFLICTS_SQL = """
+WITH n AS (SELECT appid, appname, count(*) AS events FROM ad_events
+           WHERE coalesce(appname, '') <> '' GROUP BY 1, 2)
+SELECT n.appid, d.appname AS directory_name,
+       CAST(sum(n.events) AS BIGINT) AS conflicting_events,
+       CAST(count(*) AS BIGINT) AS conflicting_names
+FROM n JOIN app_directory d ON n.appid = d.appid
+WHERE n.appname <> d.appname
+GROUP BY 1, 2
+"""
+
+
+def app_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """App ids whose logged names differ from the published directory name: the
+    directory name, how many events carry another name and how many other names there
+    are. Events are aggregated per (app id, logged name) before the join."""
+    return L.app_name_conflicts(inputs.events(spark, folder), inputs.directory(spark, folder))
+
+
 def app_dictionary_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary file as one name per app id, the last line winning."""
     return inputs.dictionary(spark, folder)

@@ -38,6 +38,7 @@ CASES = {
                                dictionary.PUBLISH_APP_DICTIONARY_SQL),
     "stop_word_set": (dictionary.stop_word_set, dictionary.STOP_WORD_SET_SQL),
     "unknown_app_ids": (dictionary.unknown_app_ids, dictionary.UNKNOWN_APP_IDS_SQL),
+    "app_name_conflicts": (dictionary.app_name_conflicts, dictionary.APP_NAME_CONFLICTS_SQL),
     "event_device_ids": (identity.event_device_ids, identity.EVENT_DEVICE_IDS_SQL),
     "event_user_keys": (identity.event_user_keys, identity.EVENT_USER_KEYS_SQL),
     "region_unique_devices": (identity.region_unique_devices, identity.REGION_UNIQUE_DEVICES_SQL),
