@@ -81,9 +81,9 @@ def connected_components(edges: DataFrame, max_levels: int = 64) -> DataFrame:
     level, so the work after the first level is small. The component's smallest node is
     its own label at the first level, so it is the final label of every node in it.
 
-    Each level's edges and labels are written as Parquet tables in a fresh folder below
-    the shared ``spark.checkpoint.dir``: that cuts the lineage, computes each level
-    once, and lets a lost executor recover from the last finished level. Fails rather
+    Each level's edges are written as a Parquet table in a fresh folder below the shared
+    ``spark.checkpoint.dir``: that cuts the lineage, computes each level once, and lets
+    a lost executor recover from the last finished level. Fails rather
     than return unsettled labels after ``max_levels``. Returns ``node``, ``label``.
     """
     spark = edges.sparkSession
@@ -102,8 +102,9 @@ def connected_components(edges: DataFrame, max_levels: int = 64) -> DataFrame:
         .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))), "edges-000")
     levels = []
     for level in range(max_levels):
-        labels = saved(current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")),
-                       f"labels-{level:03d}")
+        # Labels are a plain aggregate of the written edges, so they need no table of
+        # their own: recomputing them reads only this level's edges.
+        labels = current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
         levels.append(labels)
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
