@@ -40,10 +40,21 @@ def ascii_digits(text: Column) -> Column:
     return F.translate(text, src, dst)
 
 
+NON_ASCII = r"[^\x00-\x7F]"
+
+
+def _int_value(text: Column) -> Column:
+    """The int value of valid text, else null. Plain ASCII text is cast directly; only
+    text with non-ASCII characters pays for the digit translation."""
+    direct = F.when(text.rlike(INT_TEXT), text.try_cast("int"))
+    digits = ascii_digits(text)
+    translated = F.when(digits.rlike(INT_TEXT), digits.try_cast("int"))
+    return F.when(text.rlike(NON_ASCII), translated).otherwise(direct)
+
+
 def is_int_text(text: Column) -> Column:
     """True when the text is a valid 32-bit integer; null text gives false."""
-    digits = ascii_digits(text)
-    return F.coalesce(digits.rlike(INT_TEXT) & digits.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(_int_value(text).isNotNull(), F.lit(False))
 
 
 def is_double_text(text: Column) -> Column:
@@ -54,8 +65,7 @@ def is_double_text(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """The field's int value, or 0 when the text is empty or not a valid int."""
-    digits = ascii_digits(text)
-    return F.coalesce(F.when(digits.rlike(INT_TEXT), digits.try_cast("int")), F.lit(0))
+    return F.coalesce(_int_value(text), F.lit(0))
 
 
 def parse_double(text: Column) -> Column:

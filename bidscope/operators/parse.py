@@ -20,8 +20,10 @@ def split_lines(raw: DataFrame, line: str = "line") -> DataFrame:
 
 
 def split_valid_lines(raw: DataFrame, line: str = "line") -> DataFrame:
-    """Split lines that have at least the 85 log fields."""
-    return split_lines(raw, line).where(F.size("fields") >= FIELD_COUNT)
+    """Split lines that have at least the 85 log fields. Lines are kept by counting
+    commas first, so each kept line is split once (a filter on the split's size would
+    split every line twice)."""
+    return split_lines(valid_lines(raw, line), line)
 
 
 def field(i: int) -> F.Column:
