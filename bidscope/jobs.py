@@ -69,6 +69,7 @@ JOBS = {
     "click_probability_model": model.click_probability_model,
     "arrival_delay_profile": quality.arrival_delay_profile,
     "session_funnel": quality.session_funnel,
+    "duplicate_event_rows": quality.duplicate_event_rows,
     "stream_region_kpis": streams.stream_region_kpis,
     "stream_app_dictionary_updates": streams.stream_app_dictionary_updates,
     "stream_user_tag_profiles": streams.stream_user_tag_profiles,

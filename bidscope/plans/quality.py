@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.measures import measure_tests
-from bidscope.functions.time import event_instant
+from bidscope.functions.time import event_day, event_instant
 from bidscope.plans import inputs
 
 ARRIVAL_DELAY_PROFILE_SQL = """
@@ -41,6 +41,30 @@ FROM s GROUP BY 1
 """
 
 
+DUPLICATE_EVENT_ROWS_SQL = """
+WITH g AS (SELECT *, count(*) AS copies FROM ad_events GROUP BY ALL)
+SELECT CAST(CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                 THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END AS DATE) AS day,
+       CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS repeated_rows
+FROM g GROUP BY 1
+"""
+
+
+def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day (null when the time is unreadable): rows, distinct rows and rows
+    that exactly repeat another row in all 85 fields. The reports count repeats; this
+    sizes their effect. Exact repeats are found by grouping on every column, a full
+    shuffle of the log, so it is a data-quality job to run on demand, not per report."""
+    ev = inputs.events(spark, folder)
+    copies = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.groupBy(event_day().alias("day")).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"))
+
+
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Events per whole hour of arrival delay (``callbackdate`` minus ``requestdate``,
     rounded down), with the cumulative share of events arriving within that delay.

@@ -65,6 +65,7 @@ CASES = {
     "linked_user_profiles": (profiles.linked_user_profiles, profiles.LINKED_USER_PROFILES_SQL),
     "arrival_delay_profile": (quality.arrival_delay_profile, quality.ARRIVAL_DELAY_PROFILE_SQL),
     "session_funnel": (quality.session_funnel, quality.SESSION_FUNNEL_SQL),
+    "duplicate_event_rows": (quality.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL),
 }
 
 ORDERED = {"city_counts", "province_counts"}
