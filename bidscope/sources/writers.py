@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def write_json_report(report: DataFrame, path: str) -> None:
-    """Replaces ``path`` with one JSON-lines file holding the report in its row order.
-    The sort stays distributed; ``coalesce(1)`` then reads the sorted partitions in
-    order into one writer. Meant for aggregated reports only."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Writes the report to the new folder ``path`` as one JSON-lines file in its row
+    order (fails if ``path`` exists: this library never deletes a folder it did not
+    create in the same run, so a refreshed report goes to a new folder). The sort stays
+    distributed; ``coalesce(1)`` then reads the sorted partitions in order into one
+    writer. Meant for aggregated reports only."""
+    report.coalesce(1).write.mode("errorifexists").json(path)
 
 
 def write_jdbc_report(report: DataFrame, url: str, table: str,

@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -113,9 +112,9 @@ def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataF
                               files_per_batch: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery | None:
     """Applies every not-yet-seen file of dictionary lines (Parquet ``line_no``,
-    ``line``) to the directory. Snapshot ``out/batch=<n>`` is built from the newest
-    snapshot before batch ``n`` (or ``directory`` for the first), so a replayed batch
-    rebuilds the same snapshot. Directory entries carry no line number and lose to any
+    ``line``) to the directory. The snapshot of batch ``n`` is built from the newest
+    committed snapshot before batch ``n`` (or ``directory`` for the first), so a
+    replayed batch rebuilds the same snapshot. Directory entries carry no line number and lose to any
     dictionary line."""
     reader = spark.readStream.schema(_LINE_SCHEMA)
     if files_per_batch:
@@ -132,27 +131,27 @@ def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataF
                   .agg(F.max(F.struct(F.coalesce("line_no", F.lit(-1)).alias("n"), "appname",
                                       "line_no")).alias("w"))
                   .select("appid", "w.appname", "w.line_no"))
-        sinks.write_batch(merged, out, batch_id)
+        sinks.commit(merged, _snapshots(out), batch_id)
 
     return _run(lines.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
+def _snapshots(out: str) -> str:
+    return f"{out.rstrip('/')}/snapshots"
+
+
 def _snapshot_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot written by a batch before ``batch_id``, or None."""
-    try:
-        written = sinks.read_batches(spark, out)
-    except AnalysisException:
-        return None
-    last = written.where(F.col(sinks.BATCH) < batch_id).agg(F.max(sinks.BATCH)).first()[0]
-    if last is None:
+    """The newest snapshot committed by a batch before ``batch_id``, or None."""
+    earlier = [s for s in sinks.committed(spark, _snapshots(out)) if s < batch_id]
+    if not earlier:
         return None
-    return written.where(F.col(sinks.BATCH) == last).drop(sinks.BATCH)
+    return sinks.read_seq(spark, _snapshots(out), max(earlier))
 
 
 def read_app_directory(spark: SparkSession, out: str) -> DataFrame:
     """The newest directory snapshot of a dictionary stream."""
-    last = _snapshot_before(spark, out, 1 << 62)
-    return last.select("appid", "appname")
+    return sinks.read_seq(spark, _snapshots(out), sinks.newest_seq(spark, _snapshots(out))) \
+        .select("appid", "appname")
 
 
 def run_hourly_kpis_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -1,47 +1,111 @@
-"""Idempotent micro-batch sinks over Parquet folders, and readers of their state."""
+"""Exactly-once micro-batch sinks over Parquet folders, and readers of their state.
+
+Every micro-batch (or compacted snapshot) is written to a new, uniquely named folder;
+only after that write succeeds is a row (sequence number, folder) appended to the area's
+commit log (``<area>/_commits``). Readers use committed folders only, one per sequence
+number. A replayed micro-batch writes an identical second folder, which readers ignore,
+and a write that failed half-way is never committed. Nothing is ever overwritten or
+deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+_FOLDER = r"/([0-9]{12})-[0-9a-f]{32}/[^/]*$"
+
+
+def _commits(area: str) -> str:
+    return f"{area.rstrip('/')}/_commits"
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH}={batch_id:012d}"
+def commit(df: DataFrame, area: str, seq: int) -> None:
+    """Writes ``df`` as the content of sequence number ``seq`` of ``area``."""
+    spark = df.sparkSession
+    folder = f"{area.rstrip('/')}/{seq:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    (spark.createDataFrame([(int(seq), folder)], "seq long, folder string")
+     .write.mode("append").parquet(_commits(area)))
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows under its own ``batch=<id>`` folder, replacing an
-    earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def committed(spark: SparkSession, area: str) -> dict[int, str]:
+    """Sequence number -> one committed folder (the commit log holds one small row per
+    commit, so it is read on the driver)."""
+    try:
+        rows = spark.read.parquet(_commits(area)).collect()
+    except AnalysisException:
+        return {}
+    chosen: dict[int, str] = {}
+    for r in rows:
+        if r.seq not in chosen or r.folder < chosen[r.seq]:
+            chosen[r.seq] = r.folder
+    return chosen
+
+
+def newest_seq(spark: SparkSession, area: str) -> int:
+    """Highest committed sequence number of ``area``, or -1."""
+    return max(committed(spark, area), default=-1)
+
+
+def read_committed(spark: SparkSession, area: str, after: int = -1,
+                   upto: int | None = None) -> DataFrame | None:
+    """Committed contents with ``after < seq <= upto``, with the sequence number as a
+    ``batch`` column; None when there are none."""
+    folders = [f for s, f in sorted(committed(spark, area).items())
+               if s > after and (upto is None or s <= upto)]
+    if not folders:
+        return None
+    seq = F.regexp_extract(F.col("_metadata.file_path"), _FOLDER, 1).cast("long")
+    return spark.read.parquet(*folders).withColumn(BATCH, seq)
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All written batches, with the ``batch`` id as a column."""
-    return spark.read.parquet(table)
+def read_seq(spark: SparkSession, area: str, seq: int) -> DataFrame:
+    """The committed content of one sequence number."""
+    return spark.read.parquet(committed(spark, area)[seq])
 
 
+# --- Upsert-style state: each batch holds the current value of the keys it touched ---
 def _updates(table: str) -> str:
     return f"{table.rstrip('/')}/updates"
 
 
+def _totals(table: str) -> str:
+    return f"{table.rstrip('/')}/totals"
+
+
+def _increments(table: str) -> str:
+    return f"{table.rstrip('/')}/increments"
+
+
 def write_update(df: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one micro-batch's upserts (each row the current value of its key)."""
-    write_batch(df, _updates(table), batch_id)
+    """Stores one micro-batch's upserts."""
+    commit(df, _updates(table), batch_id)
 
 
-def _latest_rows(base: DataFrame | None, upto: int, updates: DataFrame | None,
-                 newest: int | None, keys: list[str]) -> DataFrame:
+def write_increment(df: DataFrame, table: str, batch_id: int) -> None:
+    """Stores one micro-batch's increments (delta-style state)."""
+    commit(df, _increments(table), batch_id)
+
+
+def _latest_totals(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """(sequence number the newest compacted snapshot covers, its rows) or (-1, None)."""
+    upto = newest_seq(spark, _totals(table))
+    if upto < 0:
+        return -1, None
+    return upto, read_seq(spark, _totals(table), upto)
+
+
+def _latest_rows(base: DataFrame | None, upto: int, later: DataFrame | None,
+                 keys: list[str]) -> DataFrame:
     parts = []
     if base is not None:
-        parts.append(base.withColumn(BATCH, F.lit(upto)))
-    if updates is not None:
-        later = updates.where(F.col(BATCH) > upto)
-        if newest is not None:
-            later = later.where(F.col(BATCH) <= newest)
+        parts.append(base.withColumn(BATCH, F.lit(upto).cast("long")))
+    if later is not None:
         parts.append(later)
     if not parts:
         raise ValueError("no state written yet")
@@ -51,92 +115,51 @@ def _latest_rows(base: DataFrame | None, upto: int, updates: DataFrame | None,
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """For upsert-style state, each key's newest row: the newest compacted snapshot,
-    overridden by updates written after it."""
+    """Each key's newest row: the newest compacted snapshot, overridden by the updates
+    committed after it."""
     upto, base = _latest_totals(spark, table)
-    return _latest_rows(base, upto, _read_or_none(spark, _updates(table)), None, keys)
+    return _latest_rows(base, upto, read_committed(spark, _updates(table), after=upto), keys)
 
 
 def compact_latest(spark: SparkSession, table: str, keys: list[str]) -> int:
-    """Writes each key's newest row as a compacted snapshot (``totals/upto=<batch>``).
-    Nothing is deleted; returns the batch id the newest snapshot covers (-1 if none)."""
+    """Commits each key's newest row as a compacted snapshot. Returns the batch id the
+    newest snapshot covers (-1 when nothing was written yet)."""
     upto, base = _latest_totals(spark, table)
-    updates = _read_or_none(spark, _updates(table))
-    if updates is None:
-        return upto
-    newest = updates.agg(F.max(BATCH)).first()[0]
-    if newest is None or newest <= upto:
+    newest = newest_seq(spark, _updates(table))
+    if newest <= upto:
         return upto
-    snapshot = _latest_rows(base, upto, updates, newest, keys)
-    snapshot.write.mode("overwrite").parquet(f"{_totals(table)}/upto={newest:012d}")
+    later = read_committed(spark, _updates(table), after=upto, upto=newest)
+    commit(_latest_rows(base, upto, later, keys), _totals(table), newest)
     return newest
 
 
-def _increments(table: str) -> str:
-    return f"{table.rstrip('/')}/increments"
-
-
-def _totals(table: str) -> str:
-    return f"{table.rstrip('/')}/totals"
-
-
-def write_increment(df: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one micro-batch's increments (delta-style state)."""
-    write_batch(df, _increments(table), batch_id)
-
-
-def _latest_totals(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """(batch id the newest compacted totals cover, those totals) or (-1, None)."""
-    try:
-        totals = spark.read.parquet(_totals(table))
-    except AnalysisException:
-        return -1, None
-    upto = totals.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return -1, None
-    return upto, totals.where(F.col("upto") == upto).drop("upto")
+# --- Delta-style state: each batch holds increments to add -------------------------
+def _summed(base: DataFrame | None, later: DataFrame | None, keys: list[str],
+            value: str) -> DataFrame:
+    parts = [p.select(*keys, value) for p in (base, later) if p is not None]
+    if not parts:
+        raise ValueError("no state written yet")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
 def summed_per_key(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
-    """For delta-style state, the total per key: the newest compacted totals plus the
-    increments written after them (older increments are pruned by their folder)."""
-    upto, totals = _latest_totals(spark, table)
-    try:
-        later = (spark.read.parquet(_increments(table)).where(F.col(BATCH) > upto)
-                 .select(*keys, value))
-    except AnalysisException:
-        later = None
-    parts = [p for p in (totals, later) if p is not None]
-    if not parts:
-        raise ValueError(f"no state written under {table}")
-    merged = parts[0] if len(parts) == 1 else parts[0].select(*keys, value).unionByName(parts[1])
-    return merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+    """The total per key: the newest compacted totals plus the increments committed
+    after them."""
+    upto, base = _latest_totals(spark, table)
+    return _summed(base, read_committed(spark, _increments(table), after=upto), keys, value)
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], value: str) -> int:
-    """Writes the current totals as a new compacted snapshot (``totals/upto=<batch>``),
-    so later reads only add the increments written after it. Nothing is deleted; returns
-    the batch id the newest snapshot covers, or -1 when nothing was written yet."""
-    base, old = _latest_totals(spark, table)
-    try:
-        increments = spark.read.parquet(_increments(table))
-    except AnalysisException:
-        return base
-    newest = increments.agg(F.max(BATCH)).first()[0]
-    if newest is None or newest <= base:
-        return base
-    # Cut at ``newest`` so that increments written meanwhile wait for the next snapshot.
-    current = (increments.where((F.col(BATCH) > base) & (F.col(BATCH) <= newest))
-               .select(*keys, value))
-    merged = current if old is None else old.select(*keys, value).unionByName(current)
-    snapshot = merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-    snapshot.write.mode("overwrite").parquet(f"{_totals(table)}/upto={newest:012d}")
+    """Commits the current totals as a compacted snapshot, so later reads only add the
+    increments committed after it. Returns the batch id the newest snapshot covers (-1
+    when nothing was written yet). Safe to run while the stream runs: increments
+    committed meanwhile wait for the next snapshot."""
+    upto, base = _latest_totals(spark, table)
+    newest = newest_seq(spark, _increments(table))
+    if newest <= upto:
+        return upto
+    later = read_committed(spark, _increments(table), after=upto, upto=newest)
+    commit(_summed(base, later, keys, value), _totals(table), newest)
     return newest

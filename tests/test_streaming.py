@@ -105,3 +105,19 @@ def test_running_stream_with_a_trigger(spark, small, scratch):
     finally:
         query.stop()
     assert _same(jobs.read_region_kpis(spark, out), reports.region_kpis(spark, small))
+
+
+def test_replayed_batches_are_not_counted_twice(spark, scratch):
+    from bidscope.streaming import sinks
+    table = f"{scratch}/state"
+    first = spark.createDataFrame([("u1", "A", 2), ("u2", "B", 1)], "user_key string, tag string, weight long")
+    second = spark.createDataFrame([("u1", "A", 5)], "user_key string, tag string, weight long")
+    sinks.write_increment(first, table, 0)
+    sinks.write_increment(first, table, 0)   # the same batch again, as after a restart
+    sinks.write_increment(second, table, 1)
+    got = {(r.user_key, r.tag): r.weight for r in sinks.summed_per_key(spark, table, ["user_key", "tag"], "weight").collect()}
+    assert got == {("u1", "A"): 7, ("u2", "B"): 1}
+    assert sinks.compact(spark, table, ["user_key", "tag"], "weight") == 1
+    sinks.write_increment(second, table, 2)
+    got = {(r.user_key, r.tag): r.weight for r in sinks.summed_per_key(spark, table, ["user_key", "tag"], "weight").collect()}
+    assert got == {("u1", "A"): 12, ("u2", "B"): 1}

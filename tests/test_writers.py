@@ -6,6 +6,8 @@ import glob
 import json
 import os
 
+import pytest
+
 from bidscope.operators import reports as R
 from bidscope.plans import raw, reports
 from bidscope.sources import writers
@@ -20,7 +22,8 @@ def test_json_report_keeps_order_in_one_file(spark, small, scratch):
     expected = [r.asDict() for r in reports.city_counts(spark, small).collect()]
     assert rows == expected
     assert [r["ct"] for r in rows] == sorted(r["ct"] for r in rows)
-    reports.write_city_counts_json_report(spark, small, out)  # replaces the target
+    with pytest.raises(Exception):
+        reports.write_city_counts_json_report(spark, small, out)  # never overwrites
     assert len(glob.glob(f"{out}/part-*")) == 1
 
 
