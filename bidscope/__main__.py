@@ -57,6 +57,17 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("lines")
     pub.add_argument("out")
 
+    for name in ("stream-region-kpis", "stream-hourly-kpis", "stream-profiles",
+                 "stream-dictionary"):
+        c = sub.add_parser(name, help="process new files of a streaming source, then stop")
+        c.add_argument("source", help="folder or glob of new Parquet files")
+        c.add_argument("out")
+        c.add_argument("checkpoint")
+        if name in ("stream-profiles", "stream-dictionary"):
+            c.add_argument("folder", help="data folder holding the side tables")
+        if name == "stream-hourly-kpis":
+            c.add_argument("--lateness", default="6 hours")
+
     args = p.parse_args(argv)
     spark = build_session(args.master)
     from bidscope.plans import dictionary, profiles, raw, reports
@@ -82,6 +93,25 @@ def main(argv: list[str] | None = None) -> None:
         reports.write_region_kpis_to_database(spark, args.folder, args.url, args.table, _props(args))
     elif args.command == "publish-dictionary":
         dictionary.run_publish_app_dictionary(spark, args.directory, args.lines, args.out)
+    elif args.command.startswith("stream-"):
+        _stream(spark, args)
+
+
+def _stream(spark, args) -> None:
+    from bidscope.plans import inputs
+    from bidscope.streaming import jobs
+
+    if args.command == "stream-region-kpis":
+        jobs.run_region_kpis_stream(spark, args.source, args.out, args.checkpoint)
+    elif args.command == "stream-hourly-kpis":
+        jobs.run_hourly_kpis_stream(spark, args.source, args.out, args.checkpoint, args.lateness)
+    elif args.command == "stream-profiles":
+        jobs.run_user_tag_profiles_stream(
+            spark, args.source, args.out, args.checkpoint, inputs.dictionary(spark, args.folder),
+            inputs.districts(spark, args.folder), inputs.stop_words(spark, args.folder))
+    elif args.command == "stream-dictionary":
+        jobs.run_app_dictionary_stream(spark, args.source, inputs.directory(spark, args.folder),
+                                       args.out, args.checkpoint)
 
 
 if __name__ == "__main__":

@@ -34,3 +34,16 @@ def test_publish_dictionary_never_overwrites_its_input(spark, small, scratch):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_stream_command_resumes(spark, small, scratch):
+    from bidscope.streaming import jobs
+    src = f"{scratch}/src"
+    spark.read.parquet(f"{small}/ad_events.parquet").write.parquet(src)
+    for _ in range(2):  # the second run finds nothing new
+        main(["stream-region-kpis", src, f"{scratch}/out", f"{scratch}/ck"])
+    got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                 for r in jobs.read_region_kpis(spark, f"{scratch}/out").collect())
+    expected = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                      for r in reports.region_kpis(spark, small).collect())
+    assert got == expected
