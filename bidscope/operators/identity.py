@@ -51,7 +51,8 @@ def device_id_links(events: DataFrame) -> DataFrame:
     """Every unordered pair of distinct ids seen in one event (``id_a < id_b``), with
     the number of events linking them. An event has at most 15 ids, so it yields at
     most 105 pairs."""
-    ids = (events.select(F.array_sort(F.array_distinct(device_ids())).alias("ids"))
+    ids = (events.where(is_identified())
+           .select(F.array_sort(F.array_distinct(device_ids())).alias("ids"))
            .where(F.size("ids") >= 2))
     pairs = ids.select(F.explode(F.transform(
         F.sequence(F.lit(0), F.size("ids") - 2),
@@ -65,7 +66,8 @@ def id_edges(events: DataFrame) -> DataFrame:
     """Graph edges for linking ids: each event's ids are joined to the event's smallest
     id (a star per event keeps the connected components of all pairs, with at most 14
     edges per event). A lone id gets a self-edge so that it is still a node."""
-    ids = events.select(F.array_distinct(device_ids()).alias("ids")).where(F.size("ids") >= 1)
+    ids = (events.where(is_identified())
+           .select(F.array_distinct(device_ids()).alias("ids")).where(F.size("ids") >= 1))
     edges = ids.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst"))
     return edges.distinct()
 
