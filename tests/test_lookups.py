@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from bidscope.operators import lookups as L
 
 
@@ -40,3 +42,19 @@ def test_app_funnel_names(spark):
     assert got == {"One": (1, 0, 0), "不明确": (1, 1, 1), "Given": (1, 1, 0), "": (1, 0, 0)}
     store = {r.appname: r.raw_requests for r in L.app_funnel_from_store(events, dictionary).collect()}
     assert store == {"One": 1, None: 1, "Given": 1, "": 1}
+
+
+def test_text_dictionary_last_line_wins_in_file_order(spark, scratch):
+    from bidscope.sources.readers import read_app_dictionary, read_stop_words
+    folder = f"{scratch}/dict"
+    os.makedirs(folder)
+    # made-up dictionary files; b.txt sorts after a.txt, so its lines come later
+    with open(f"{folder}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("app1:First\napp2:Two\nno colon\napp1:Second:extra\n")
+    with open(f"{folder}/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("app2:Later\n app1:spaced\n")
+    got = {r.appid: r.appname for r in read_app_dictionary(spark, folder).collect()}
+    assert got == {"app1": "Second", "app2": "Later", " app1": "spaced"}
+    with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
+        fh.write("ab\nab \nAB\nab\n")
+    assert sorted(r.word for r in read_stop_words(spark, f"{scratch}/stop.txt").collect()) == ["AB", "ab", "ab "]
