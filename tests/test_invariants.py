@@ -69,3 +69,9 @@ def test_profiles_read_the_log_once(spark, small):
     from bidscope.plans import profiles
     plan = _plan(profiles.user_tag_profiles(spark, small))
     assert len(re.findall(r"Location: [^\n]*ad_events\.parquet", plan)) == 1
+
+
+def test_sql_route_matches_the_dataframe_job(spark, odd):
+    from bidscope.plans import sql
+    assert _rounded(sql.region_kpis_sql(spark, odd)) == _rounded(reports.region_kpis(spark, odd))
+    assert sql.region_kpis_sql(spark, odd).columns == reports.region_kpis(spark, odd).columns
