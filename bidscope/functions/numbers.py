@@ -24,9 +24,11 @@ EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 @lru_cache(maxsize=1)
 def _digit_translation() -> tuple[str, str]:
-    """Every non-ASCII decimal digit (Unicode category Nd) and its ASCII value."""
+    """Every non-ASCII decimal digit (Unicode category Nd) of the Basic Multilingual
+    Plane and its ASCII value. The JVM reads digits one UTF-16 unit at a time, so digits
+    outside that plane are not numbers to it and are left alone."""
     src, dst = [], []
-    for cp in range(0x80, 0x110000):
+    for cp in range(0x80, 0x10000):
         ch = chr(cp)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)

@@ -14,10 +14,10 @@ from bidscope.schema import AD_LOG_FIELDS, FIELD_COUNT, ad_log_schema
 
 
 def java_int_or_none(text: str) -> int | None:
-    """Integer.parseInt semantics: optional sign, digits of any script, 32-bit range;
-    None when the text is not a valid int."""
+    """Integer.parseInt semantics: optional sign, decimal digits of any script in the
+    Basic Multilingual Plane, 32-bit range; None when the text is not a valid int."""
     body = text[1:] if text[:1] in "+-" else text
-    if not body or not all(ch.isdecimal() for ch in body):
+    if not body or not all(ch.isdecimal() and ord(ch) < 0x10000 for ch in body):
         return None
     value = int("".join(str(int(ch)) for ch in body)) * (-1 if text[:1] == "-" else 1)
     return value if -2**31 <= value < 2**31 else None
@@ -36,7 +36,7 @@ def java_double(text: str) -> float:
 
 
 INT_CASES = ["7", "+7", "-0", "", " 7", "7 ", "1.5", "2147483647", "2147483648", "-2147483648",
-             "x", "+", "-", "٣", "۱۲", "１２", "1e3", "007", "3\r"]
+             "x", "+", "-", "٣", "۱۲", "１２", "1e3", "007", "3\r", "\U0001D7D1"]
 DOUBLE_CASES = ["1.5", "1e3", "1d", "1F", "", "inf", "NaN", "-Infinity", " 2.5 ", "\t3\n", ".5",
                 "5.", "x", "1,5", "0x10", "1e", "+-1", "٣", "1.5e-3D"]
 
