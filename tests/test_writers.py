@@ -87,3 +87,14 @@ def test_profile_lines(spark, scratch):
 def test_order_by_count_breaks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 1), ("a", 1), ("c", 0)], "provincename string, ct long")
     assert [r.provincename for r in R.order_by_count(df, ["provincename"]).collect()] == ["c", "a", "b"]
+
+
+def test_region_kpis_replace_a_database_table(spark, small):
+    # An in-memory embedded database inside this JVM; no server, no port.
+    url = "jdbc:derby:memory:kpis;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for _ in range(2):
+        reports.write_region_kpis_to_database(spark, small, url, "REGION_KPIS", props)
+    back = spark.read.jdbc(url, "REGION_KPIS", properties=props)
+    assert back.count() == reports.region_kpis(spark, small).count()
+    assert {c.lower() for c in back.columns} >= {"provincename", "cityname", "spend", "cost"}
