@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import fingerprints, packing, repeated_bytes, repeated_words, warc
+from bidscope.llm import (fingerprints, near_duplicates, packing, repeated_bytes, repeated_words,
+                          toxicity, warc)
 from bidscope.session import new_run_folder
 
 
@@ -58,3 +59,17 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     cut = repeated_bytes.remove_repeated_strings(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their group of near duplicates."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents. A third of the ids is held out from training."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = toxicity.fold(F.col("doc_id"), 3) == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
