@@ -72,28 +72,27 @@ def id_edges(events: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_levels: int = 64) -> DataFrame:
-    """Smallest node (binary text order) of each node's connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node of each node's connected component, for edges ``src``, ``dst``.
 
-    Label contraction over DataFrames. At each level every node takes the smallest node
-    of its closed neighbourhood as its label; nodes sharing a label are connected through
-    it, so the graph is contracted to one node per label, keeping only edges between
-    different labels. The contracted graph is solved the same way until no edge is left,
-    and the labels are composed back down the levels. The edge set shrinks at every
-    level, so the work after the first level is small. The component's smallest node is
-    its own label at the first level, so it is the final label of every node in it.
+    Label contraction over DataFrames. At each level every node takes as its label the
+    node of its closed neighbourhood that comes first in an order drawn afresh for that
+    level (a hash of node and level). The graph is then contracted to one node per
+    label, keeping only edges between different labels, until no edge is left. As the
+    order is random, every part of the graph shrinks by a constant factor per level on
+    average, long chains included, so the number of levels grows with the logarithm of
+    the longest chain. At the end each component's smallest node names it.
 
     Each level's edges are written as a Parquet table in a fresh folder below the shared
     ``spark.checkpoint.dir``: that cuts the lineage, computes each level once, and lets
-    a lost executor recover from the last finished level. Fails rather
-    than return unsettled labels after ``max_levels``. Returns ``node``, ``label``.
+    a lost executor recover from the last finished level. Returns ``node``, ``label``.
     """
     spark = edges.sparkSession
     run = new_run_folder(spark, "id-groups")
 
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
+    def saved(df: DataFrame, level: int) -> DataFrame:
+        df.write.parquet(f"{run}/edges-{level:03d}")
+        return spark.read.parquet(f"{run}/edges-{level:03d}")
 
     def with_self_loops(e: DataFrame) -> DataFrame:
         return e.unionByName(e.select("a", F.col("a").alias("b"))).distinct()
@@ -101,29 +100,31 @@ def connected_components(edges: DataFrame, max_levels: int = 64) -> DataFrame:
     # Undirected edges plus a self-loop on every node.
     current = saved(with_self_loops(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))), "edges-000")
+        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))), 0)
     levels = []
-    for level in range(max_levels):
+    while current.limit(1).count():
         # Labels are a plain aggregate of the written edges, so they need no table of
         # their own: recomputing them reads only this level's edges.
-        labels = current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+        order = F.xxhash64(F.lit(len(levels)), "b")
+        labels = (current.groupBy(F.col("a").alias("node"))
+                  .agg(F.min(F.struct(order.alias("order"), "b")).alias("first"))
+                  .select("node", F.col("first.b").alias("label")))
         levels.append(labels)
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         contracted = (current.join(la, "a").join(lb, "b")
                       .where(F.col("la") != F.col("lb"))
                       .select(F.col("la").alias("a"), F.col("lb").alias("b")))
-        current = saved(with_self_loops(contracted), f"edges-{level + 1:03d}")
-        if current.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"id groups did not settle within {max_levels} levels")
+        current = saved(with_self_loops(contracted), len(levels))
+    if not levels:
+        return current.select(F.col("a").alias("node"), F.col("b").alias("label"))
     final = levels[-1]
     for labels in reversed(levels[:-1]):
         deeper = final.select(F.col("node").alias("label"), F.col("label").alias("deeper"))
         final = (labels.join(deeper, "label", "left")
                  .select("node", F.coalesce("deeper", "label").alias("label")))
-    return final
+    smallest = final.groupBy("label").agg(F.min("node").alias("smallest"))
+    return final.join(smallest, "label").select("node", F.col("smallest").alias("label"))
 
 
 def device_id_groups(events: DataFrame) -> DataFrame:
