@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import (fingerprints, near_duplicates, packing, repeated_bytes, repeated_words,
-                          toxicity, warc)
+from bidscope.llm import (fingerprints, language_model, near_duplicates, packing, repeated_bytes,
+                          repeated_words, toxicity, warc)
 from bidscope.session import new_run_folder
 
 
@@ -73,3 +73,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each document. It learns from nine tenths of
+    the documents; the others show what it makes of unseen text."""
+    docs = _table(spark, folder, "documents")
+    held_out = toxicity.fold(F.col("doc_id"), 10) == 0
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
