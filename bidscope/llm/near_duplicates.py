@@ -54,8 +54,9 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
-    """Writes and rereads one row per document: a key, its id and text, the size and a
-    128-bit fingerprint of its shingle set, and its bands."""
+    """Writes and rereads one row per document: a key, the given columns (``doc_id``,
+    ``text`` and any others), the size and a 128-bit fingerprint of its shingle set, and
+    its bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,10 +70,10 @@ def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(count, pa.int64()), signed(low), signed(high),
                  pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text", "n", "low", "high", "bands"])
+                [*batch.schema.names, "n", "low", "high", "bands"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    (docs.mapInArrow(sign, f"doc_id {kind}, text string, n long, low long, high long, bands array<long>")
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema]
+    (docs.mapInArrow(sign, ", ".join([*kinds, "n long, low long, high long, bands array<long>"]))
      .withColumn("key", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(folder))
     return docs.sparkSession.read.parquet(folder)
@@ -98,20 +99,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Links documents whose sets of ``shingle_words``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100, and names the connected groups.
-
-    Returns ``doc_id, n_shingles, component_id`` (smallest id of the group) and ``kept``
-    (true for that document). A-Z are folded; words are runs without ASCII white space.
-    A text with fewer words has its whole sequence as its one shingle; a text without
-    words, or null, is linked with nothing. Rows without an id are always kept.
-
-    Documents with equal sets count as one from the start. In every bucket of candidates
-    the most central one, which meets the most others over all bands, is compared with
-    the rest; that joins most of a large group of copies with one comparison each. Then
-    only candidates that are still in different groups are compared with each other."""
+def _grouped(docs: DataFrame, percent: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``_signed`` and, for each distinct shingle set, the group's first row
+    (smallest id, then smallest key)."""
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near-duplicates")
 
@@ -119,10 +109,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle_words: int
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = _signed(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
-                   shingle_words, f"{folder}/signed")
-    sets = saved(rows.where("n > 0").groupBy("low", "high").agg(
-        F.min("key").alias("key"), F.min("doc_id").alias("first_id")), "sets")
+    rows = _signed(docs, size, f"{folder}/signed")
+    first_row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    sets = saved(rows.where("n > 0").groupBy("low", "high")
+                 .agg(F.min("key").alias("key"), F.min(first_row).alias("first")), "sets")
     members = (rows.join(sets.select("key"), "key", "left_semi")
                .select("key", "n", F.explode("bands").alias("band")))
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
@@ -136,10 +126,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle_words: int
                   .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
                   .distinct(), "first-pairs")
     texts = rows.select("key", "text")
-    links = saved(_similar(first, texts, percent, shingle_words), "first-links")
+    links = saved(_similar(first, texts, percent, size), "first-links")
     edges = lambda df: df.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = saved(connected_components(edges(links)), "first-groups")
 
+    # Candidates that are still in different groups meet each other.
     placed = (members.join(groups.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("label", F.coalesce("label", "key")))
     mixed = (placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"))
@@ -150,14 +141,44 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle_words: int
                    .where(fits(F.col("n"), F.col("other_n")))
                    .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
                    .join(first, ["a", "b"], "left_anti"), "second-pairs")
-    links = links.union(_similar(second, texts, percent, shingle_words))
+    links = links.union(_similar(second, texts, percent, size))
     groups = connected_components(edges(links)).withColumnRenamed("node", "key")
 
-    named = sets.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    named = saved(named, "named")
-    smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "label").select("low", "high", "component_id")
-    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (rows.select("doc_id", "n", "low", "high").join(named, ["low", "high"], "left")
+    named = saved(sets.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key")), "named")
+    smallest = named.groupBy("label").agg(F.min("first").alias("first"))
+    return rows, named.drop("first").join(smallest, "label").select("low", "high", "first")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
+                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Links documents whose sets of ``shingle_words``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100, and names the connected groups.
+
+    Returns ``doc_id, n_shingles, component_id`` (smallest id of the group) and ``kept``
+    (true for that document). A-Z are folded; words are runs without ASCII white space.
+    A text with fewer words has its whole sequence as its one shingle; a text without
+    words, or null, is linked with nothing. Rows without an id are always kept.
+
+    Documents with equal sets count as one from the start. In every bucket of candidates
+    the most central one, which meets the most others over all bands, is compared with
+    the rest; that joins most of a large group of copies with one comparison each. Then
+    only candidates that are still in different groups are compared with each other."""
+    rows, groups = _grouped(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
+                            percent, shingle_words)
+    component = F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    return (rows.select("doc_id", "n", "low", "high").join(groups, ["low", "high"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that come first in their group (see
+    ``near_duplicate_groups``); of repeated rows one stays. Texts without words stay."""
+    row = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                      F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("rest"))
+    rows, groups = _grouped(row, percent, shingle_words)
+    kept = (rows.drop("bands").join(groups, ["low", "high"], "left")
+            .where((F.col("n") == 0) | (F.col("key") == F.col("first.key"))))
+    return kept.select(*(F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`").alias(c)
+                         for c in docs.columns))

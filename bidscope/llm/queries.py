@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import (fingerprints, language_model, near_duplicates, packing, repeated_bytes,
-                          repeated_words, toxicity, warc)
+from bidscope.llm import (decontamination, fingerprints, language_model, near_duplicates, packing,
+                          personal_data, repeated_bytes, repeated_words, toxicity, warc)
 from bidscope.session import new_run_folder
 
 
@@ -84,3 +84,20 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document and every benchmark item that it contains."""
+    return decontamination.contained_items(_table(spark, folder, "documents"),
+                                           _table(spark, folder, "benchmark"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in all documents."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    text = lambda kinds: F.array_join(F.concat(*(F.transform(k, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])) for k in kinds)), ",")
+    base = personal_data.BASE_KINDS
+    return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
+                        F.sha2(text(base), 256).alias("base_sha256"),
+                        text([k.name for k in personal_data.KINDS]).alias("spans"))

@@ -275,6 +275,21 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     return docs.select(id_col, text_col).mapInArrow(judge, f"doc_id {kind}, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
+                  threshold: float = 0.7) -> DataFrame:
+    """The documents, with all their columns, that score below ``threshold``."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features(model.landmarks)
+        for batch in batches:
+            score = model.score(features(batch.column(place)) if model.landmarks
+                                else np.zeros((batch.num_rows, 0)))
+            yield batch.filter(pa.array(score < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold, from 0, by the CRC-32 of its id as text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
