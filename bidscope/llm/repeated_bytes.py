@@ -134,21 +134,30 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     """For each of the ascending ``starts``, the index of the previous start whose next
     ``length`` bytes are the same, or -1.
 
-    The starts are put in suffix order, as far as ``length`` bytes tell, by ranking
-    strings of doubling lengths; equal ones stand in order of position. The smaller
-    position before a start is then its longest previous factor of at least ``length``."""
-    places = np.unique((starts[:, None] + _offsets(length)).ravel())
+    The starts are put in suffix order, as far as ``length`` bytes tell, by ranking ever
+    longer strings; equal ones stand in order of position. The smaller position before a
+    start is then its longest previous factor of at least ``length``."""
+    places = np.flatnonzero(covered(starts, length, len(data)))
+    row = np.zeros(len(data) + 1, np.int32)
+    row[places] = np.arange(len(places))
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    packed = np.lib.stride_tricks.sliding_window_view(padded, 8)[places]
-    rank = np.unique(np.ascontiguousarray(packed).view(">u8").ravel(), return_inverse=True)[1]
-    size = 8
+    key, size = np.zeros(len(places), np.uint64), min(8, length)
+    for k in range(size):
+        key = key << np.uint64(8) | padded[places + k]
+    rank = np.unique(key, return_inverse=True)[1]
     while size < length:
-        step = min(size, length - size)
-        there = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
-        pair = rank.astype(np.uint64) << np.uint64(32) | rank[there].astype(np.uint64)
-        rank = np.unique(pair, return_inverse=True)[1]
-        size += step
-    rank = rank[np.searchsorted(places, starts)]
+        # As many neighbouring ranks as fit into 64 bits make the next one.
+        bits = max(1, int(rank.max()).bit_length())
+        key, reach = rank.astype(np.uint64), size
+        for _ in range(64 // bits - 1):
+            step = min(size, length - reach)
+            if not step:
+                break
+            there = row[np.minimum(places + reach + step - size, len(data))]
+            key = key << np.uint64(bits) | rank[there].astype(np.uint64)
+            reach += step
+        rank, size = np.unique(key, return_inverse=True)[1], reach
+    rank = rank[row[starts]]
     order = np.argsort(rank, kind="stable")
     before = np.full(len(starts), -1)
     same = rank[order[1:]] == rank[order[:-1]]
@@ -156,17 +165,6 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     return before
 
 
-def _offsets(length: int) -> np.ndarray:
-    """The offsets within a string at which ranks are needed to compare ``length`` bytes."""
-    need, size, steps = {0}, 8, []
-    while size < length:
-        steps.append(min(size, length - size))
-        size += steps[-1]
-    for step in reversed(steps):
-        need |= {n + step for n in need}
-    return np.array(sorted(need))
-
-
 def _compared(data: np.ndarray, found: _Runs, codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The strings to compare: their starts, those repeated within the chunk, and the
     hashes of the first copies with the copy that each string belongs to."""
