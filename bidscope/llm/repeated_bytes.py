@@ -9,8 +9,8 @@ whole corpus would take many times its size.
    repeated string; one that occurs elsewhere as a whole holds nothing else.
 2. Only the runs in between, at the borders of repeated passages, are compared string by
    string. Within a chunk this uses a suffix order and the longest previous factor: the
-   smaller position next to a suffix in that order is its earlier match. The first copy
-   of each string stands for the others when chunks compare them.
+   smaller position next to a suffix in that order is its earlier match. Between chunks
+   it uses hashes, sent once per chunk.
 """
 
 from __future__ import annotations
@@ -165,30 +165,13 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     return before
 
 
-def _compared(data: np.ndarray, found: _Runs, codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The strings to compare: their starts, those repeated within the chunk, and the
-    hashes of the first copies with the copy that each string belongs to."""
+def _strings(data: np.ndarray, found: _Runs, codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Where the strings to compare start, and their hashes."""
     send = codes & _COMPARE > 0
-    first, last = found.first[send], found.last[send]
-    size = last - first + 1
-    starts = np.repeat(first - np.concatenate(([0], np.cumsum(size)))[:-1], size) + np.arange(size.sum())
-    if not len(starts):
-        return starts, np.zeros(0, bool), np.zeros(0, np.uint64), starts
-    before = earlier_matches(data, starts, length)
-    later = before >= 0
-    source = np.where(later, before, np.arange(len(starts)))
-    while True:
-        further = source[source]
-        if (further == source).all():
-            break
-        source = further
-    repeated = later.copy()
-    repeated[source[later]] = True
-    keep = np.flatnonzero(~later)
-    place = np.zeros(len(starts), np.int64)
-    place[keep] = np.arange(len(keep))
-    hashes = range_hashes(byte_values(data), starts[keep], starts[keep] + length)
-    return starts, repeated, hashes, place[source]
+    first, size = found.first[send], (found.last - found.first + 1)[send]
+    starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return starts, (range_hashes(byte_values(data), starts, starts + length) if len(starts)
+                    else np.zeros(0, np.uint64))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
@@ -225,8 +208,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
 
     def compared(row: dict) -> np.ndarray:
         found = _find_runs(row["texts"], length)
-        return _compared(text_bytes(row["texts"])[0], found,
-                         _codes(found, row["runs"], ranges), length)[2]
+        return _strings(text_bytes(row["texts"])[0], found, _codes(found, row["runs"], ranges), length)[1]
 
     about_strings = shared_hashes(with_runs.drop("ids"), compared, ranges)
 
@@ -235,10 +217,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
             data, at = text_bytes(row["texts"])
             found = _find_runs(row["texts"], length)
             codes = _codes(found, row["runs"], ranges)
-            starts, repeated, hashes, source = _compared(data, found, codes, length)
-            own, kind = np.unique(hashes, return_inverse=True)
-            if len(own):
-                repeated |= read_shared(own, row["answers"], ranges)[kind][source]
+            starts, hashes = _strings(data, found, codes, length)
+            repeated = np.zeros(len(starts), bool)
+            if len(starts):
+                own, kind = np.unique(hashes, return_inverse=True)
+                before = earlier_matches(data, starts, length)
+                repeated = (before >= 0) | read_shared(own, row["answers"], ranges)[kind]
+                repeated[before[before >= 0]] = True
             whole = codes & _WHOLE > 0
             gone = covered(starts[repeated], length, len(data))
             for a, b in zip(found.first[whole], found.last[whole]):
