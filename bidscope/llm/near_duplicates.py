@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.hashing import mix, shingles, slices, window_hashes, word_hashes
@@ -26,6 +26,7 @@ from bidscope.session import new_run_folder
 BANDS, BAND_VALUES = 40, 6
 _CIRCLE = 1 << 20
 _VALUES = BANDS * BAND_VALUES
+_PLANE_LONGS = -(-_VALUES // 64)
 #: Candidates up to this number are broadcast as a filter (8 bytes each).
 _BROADCAST_IDS = 1_000_000
 
@@ -33,19 +34,47 @@ _circle = np.argsort(mix(np.arange(_CIRCLE, dtype=np.uint64))).astype(np.uint32)
 _shifted = np.lib.stride_tricks.sliding_window_view(np.append(_circle, _circle[:_VALUES]), _VALUES)
 
 
-def band_hashes(shingle_set: np.ndarray) -> np.ndarray:
-    """One hash per band of the signature of a non-empty set of shingle hashes."""
+def signature(shingle_set: np.ndarray) -> np.ndarray:
+    """The signature of a non-empty set of shingle hashes."""
     places = (shingle_set >> np.uint64(20)) & np.uint64(_CIRCLE - 1)
-    signature = _shifted[places[:2048]].min(0)
+    values = _shifted[places[:2048]].min(0)
     for low in range(2048, len(places), 2048):
-        np.minimum(signature, _shifted[places[low:low + 2048]].min(0), out=signature)
-    bands = signature.reshape(BANDS, BAND_VALUES).astype(np.uint64)
+        np.minimum(values, _shifted[places[low:low + 2048]].min(0), out=values)
+    return values
+
+
+def band_hashes(values: np.ndarray) -> np.ndarray:
+    """One hash per band of a signature."""
+    bands = values.reshape(BANDS, BAND_VALUES).astype(np.uint64)
     out = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_VALUES):
         out = mix(out + bands[:, k])
     return out
 
 
+def bit_planes(values: np.ndarray) -> np.ndarray:
+    """The four lowest bits of each signature value, bits of equal weight together in
+    ``_PLANE_LONGS`` integers."""
+    bits = np.zeros((4, 64 * _PLANE_LONGS), np.uint8)
+    bits[:, :_VALUES] = values >> np.arange(4, dtype=np.uint32)[:, None] & np.uint32(1)
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def _may_reach(percent: int) -> Column:
+    """Whether the bit planes of two rows (``planes``, ``other_planes``) differ in so few
+    values that their similarity may reach ``percent``: 4.5 standard deviations are
+    allowed, which a true pair exceeds less than once in 100,000 times."""
+    agree = percent / 100 + (1 - percent / 100) / 16
+    most = _VALUES * (1 - agree) + 4.5 * (_VALUES * agree * (1 - agree)) ** 0.5
+    differ = F.lit(0)
+    for i in range(_PLANE_LONGS):
+        either = F.lit(0).cast("long")
+        for k in range(i, 4 * _PLANE_LONGS, _PLANE_LONGS):
+            either = either.bitwiseOR(F.col("planes")[k].bitwiseXOR(F.col("other_planes")[k]))
+        differ += F.bit_count(either)
+    return differ <= most
+
+
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for low, high in slices(texts):
         hashes, at = shingles(*word_hashes(texts.slice(low, high - low), lower=True), size)
@@ -60,20 +89,22 @@ def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, low, high, bands = [], [], [], []
+            count, low, high, bands, planes = [], [], [], [], []
             for own in _sets(batch.column(1), size):
                 count.append(len(own))
                 low.append(int(own.sum(dtype=np.uint64)))
                 high.append(int(mix(own + np.uint64(1)).sum(dtype=np.uint64)))
-                bands.append(band_hashes(own).view(np.int64) if len(own) else None)
+                values = signature(own) if len(own) else None
+                bands.append(band_hashes(values).view(np.int64) if len(own) else None)
+                planes.append(bit_planes(values) if len(own) else None)
             signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(count, pa.int64()), signed(low), signed(high),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                [*batch.schema.names, "n", "low", "high", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
+                [*batch.schema.names, "n", "low", "high", "bands", "planes"])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema]
-    (docs.mapInArrow(sign, ", ".join([*kinds, "n long, low long, high long, bands array<long>"]))
+    (docs.mapInArrow(sign, ", ".join([*kinds, "n long, low long, high long, bands array<long>, planes array<long>"]))
      .withColumn("key", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(folder))
     return docs.sparkSession.read.parquet(folder)
@@ -135,11 +166,15 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> tuple[DataFrame, DataF
               .withColumn("label", F.coalesce("label", "key")))
     mixed = (placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"))
              .where("x != y").select("band"))
-    placed = saved(placed.join(mixed, "band").select("band", "key", "n", "label"), "undecided")
-    other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "label")))
-    second = saved(placed.join(other, "band").where("key < other_key and label != other_label")
-                   .where(fits(F.col("n"), F.col("other_n")))
-                   .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+    placed = saved(placed.join(mixed, "band").select("band", "key", "n", "label")
+                   .join(rows.select("key", "bands", "planes"), "key"), "undecided")
+    other = placed.select(*(F.col(c).alias(f"other_{c}") for c in placed.columns))
+    # Each pair is taken in one of its common bands, and only if it may be similar enough.
+    second = saved(placed.join(other, (F.col("band") == F.col("other_band")) & (F.col("key") < F.col("other_key"))
+                               & (F.col("label") != F.col("other_label")) & fits(F.col("n"), F.col("other_n"))
+                               & _may_reach(percent)
+                               & (F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")))
+                   .select(F.col("key").alias("a"), F.col("other_key").alias("b"))
                    .join(first, ["a", "b"], "left_anti"), "second-pairs")
     links = links.union(_similar(second, texts, percent, size))
     groups = connected_components(edges(links)).withColumnRenamed("node", "key")
@@ -178,7 +213,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: i
     row = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("rest"))
     rows, groups = _grouped(row, percent, shingle_words)
-    kept = (rows.drop("bands").join(groups, ["low", "high"], "left")
+    kept = (rows.drop("bands", "planes").join(groups, ["low", "high"], "left")
             .where((F.col("n") == 0) | (F.col("key") == F.col("first.key"))))
     return kept.select(*(F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`").alias(c)
                          for c in docs.columns))
