@@ -23,6 +23,7 @@ from bidscope.session import new_run_folder
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, ids binary"
 #: Word encodings that a task remembers before it starts afresh.
 _REMEMBERED_WORDS = 200_000
+_PUNCTUATION = ".,;:!?*#&%$|"
 #: Pieces that one task ranks at a time.
 _RANK_BLOCK = 100_000
 
@@ -30,25 +31,52 @@ _RANK_BLOCK = 100_000
 class WordEncoder:
     """Token ids of a text from the ids of its words.
 
-    For tokenizers that split at white space and drop it: a word's ids do not depend on
-    its neighbours, so most words of a text are looked up instead of encoded."""
+    For tokenizers that fold case, split at white space, drop it and part letters from
+    punctuation: a word's ids then do not depend on its neighbours, nor those of its
+    letters on the punctuation behind them, so most of a text is looked up instead of
+    encoded. New words go to the tokenizer together and are told apart by its
+    end-of-word tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._words: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        split = []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(_PUNCTUATION)
+            split.append((letters, text[len(letters):]) if letters.isalpha() else (text, ""))
+        new = [part for part in {part for pair in split for part in pair} if part not in self._parts]
+        plain = [part for part in new if part.isalpha()]
+        ids = self._ids(" ".join(plain))
+        ends = 4 * (np.flatnonzero(self._last[ids]) + 1)
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self._parts.update((w, data[a:b]) for w, a, b in zip(plain, [0, *ends.tolist()], ends.tolist()))
+        self._parts.update((part, self._ids(part).tobytes()) for part in new if part not in self._parts)
+        self._words.update((word, self._parts[a] + self._parts[b]) for word, (a, b) in zip(words, split))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in self._known]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known.clear()
+        data = (text or "").encode()
+        # Special tokens are told by their exact spelling.
+        words = (data if b"<|" in data else data.lower()).split()
+        new = [w for w in set(words) if w not in self._words]
+        if len(self._words) + len(new) > _REMEMBERED_WORDS:
+            self._words, self._parts = {}, {"": b""}
             new = list(set(words))
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                    add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self._known.__getitem__, words))
+        if new:
+            self._learn(new)
+        return b"".join(map(self._words.__getitem__, words))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,

@@ -137,7 +137,7 @@ class Features:
         for low, high in slices(texts):
             own = [_words((t.as_py() or "").encode().lower()) for t in texts.slice(low, high - low)]
             words = set().union(*own)
-            new = list(words - self._row.keys())
+            new = [w for w in words if w not in self._row]
             if len(self._row) + len(new) > len(self._known):
                 self._forget()
                 new = list(words)
