@@ -46,4 +46,8 @@ def event_day(text: Column | str = "requestdate") -> Column:
 
 
 def event_hour(text: Column | str = "requestdate") -> Column:
-    return F.date_trunc("hour", event_time(text)).cast("timestamp_ntz")
+    """The event time cut to its hour, built from the text so that no time zone's clock
+    changes can move it."""
+    t = F.col(text) if isinstance(text, str) else text
+    hour = event_time(F.concat(F.substring(t, 1, 13), F.lit(":00:00")))
+    return F.when(event_time(t).isNotNull(), hour)

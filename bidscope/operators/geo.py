@@ -61,13 +61,16 @@ def reply_business(body: Column, poi_path: str = "pois") -> Column:
         "result struct<business: string, pois: array<struct<tag: string>>>"
     parsed = F.from_json(inner, schema)
     pois = parsed.getField("pois") if poi_path == "pois" else parsed.getField("result").getField("pois")
-    business = parsed.getField("result").getField("business")
+    # As the only element of an array, the text must be one JSON value with nothing behind.
+    clean = F.coalesce(F.json_array_length(F.concat(F.lit("["), inner, F.lit("]"))) == 1, F.lit(False))
+    is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(inner), "$.result.business", "variant")) == "STRING"
+    business = F.when(is_text, parsed.getField("result").getField("business"))
     first_tag = F.get(pois, 0).getField("tag")
     answer = (F.when(non_empty(business), business)
               .when(F.size(pois) > 0, F.coalesce(first_tag, F.lit("")))
               .otherwise(F.lit("")))
     wrapped = F.coalesce(body.startswith(REPLY_PREFIX), F.lit(False))
-    return F.when(wrapped & (inner != ""), F.coalesce(answer, F.lit(""))).otherwise(F.lit(""))
+    return F.when(wrapped & clean, F.coalesce(answer, F.lit(""))).otherwise(F.lit(""))
 
 
 def business_districts(replies: DataFrame, poi_path: str = "pois") -> DataFrame:

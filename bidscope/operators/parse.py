@@ -99,7 +99,9 @@ def numeric_parse_failures(raw: DataFrame, line: str = "line") -> DataFrame:
     counts = values.groupBy("position").agg(
         F.count_if(text == "").alias("empty"),
         F.count_if((text != "") & ~valid).alias("invalid"))
-    names = F.element_at(F.create_map(*[x for pos, name, _ in nums
-                                        for x in (F.lit(pos), F.lit(name))]), F.col("position"))
-    return counts.select(names.alias("column_name"), F.col("position").cast("int"),
-                         "empty", "invalid")
+    fields = raw.sparkSession.createDataFrame([(name, pos) for pos, name, _ in nums],
+                                              "column_name string, position int")
+    none = F.lit(0).cast("long")
+    return (fields.join(F.broadcast(counts), "position", "left")
+            .select("column_name", "position", F.coalesce("empty", none).alias("empty"),
+                    F.coalesce("invalid", none).alias("invalid")))

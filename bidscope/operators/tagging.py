@@ -40,6 +40,22 @@ def _as_weighted(tagger: Column) -> Column:
         t.getField("weight").cast("long").alias("weight")))
 
 
+#: Stands before the tags of custom taggers while stop words are removed.
+_CUSTOM = "\0"
+
+
+def _marked(extra: Mapping[str, Column] | None) -> dict[str, Column]:
+    """Custom taggers whose tags cannot be taken for keywords."""
+    return {name: F.transform(_as_weighted(column), lambda t: F.struct(
+        F.concat(F.lit(_CUSTOM), t.getField("tag")).alias("tag"), t.getField("weight").alias("weight")))
+        for name, column in (extra or {}).items()}
+
+
+def _unmarked(rows: DataFrame) -> DataFrame:
+    tag = F.col("tag")
+    return rows.withColumn("tag", F.when(tag.startswith(_CUSTOM), F.substr(tag, F.lit(2))).otherwise(tag))
+
+
 def _direct_arrays(families: Iterable[str]) -> list[Column]:
     rules = {"slot": T.slot_tags, "channel": T.channel_tags, "os": T.os_tags,
              "network": T.network_tags, "carrier": T.carrier_tags, "region": T.region_tags,
@@ -94,8 +110,9 @@ def _with_lookups(events: DataFrame, families: list[str], dictionary: DataFrame
         return salted_left_join(left, right, on, F.concat_ws("|", "sessionid", "requestdate"))
 
     if "app" in families:
-        events = join(events, dictionary.select(
-            "appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit")), ["appid"])
+        # A missing app id counts as empty.
+        events = join(events.withColumn("_app", F.coalesce("appid", F.lit(""))), dictionary.select(
+            F.col("appid").alias("_app"), F.col("appname").alias("_dict_name"), F.lit(True).alias("_hit")), ["_app"])
     if "district" in families:
         events = join(events, districts.select(
             "lat", "longitude", F.col("business").alias("_business")), ["lat", "longitude"])
@@ -133,8 +150,22 @@ def tag_weights(events: DataFrame, keys: list[Column], families: Iterable[str] =
     in one pass before a single aggregation. Otherwise the events' tags and lookup keys
     are aggregated first and only that aggregate is joined to the lookups, so no
     per-event row is shuffled for a join. Stop words are removed after aggregation in
-    both cases. Returns the key columns, ``tag`` and ``weight`` (bigint)."""
+    both cases, from keyword tags only. Returns the key columns, ``tag`` and ``weight``
+    (bigint)."""
     families = list(families)
+    if extra:
+        marked = _unmarked(_weights_by_tagger(events, keys, families, dictionary, districts, stop,
+                                                 max_broadcast_rows, _marked(extra)))
+        names = [c for c in marked.columns if c != "weight"]
+        return marked.groupBy(*names).agg(F.sum("weight").cast("long").alias("weight"))
+    return _weights_by_tagger(events, keys, families, dictionary, districts, stop, max_broadcast_rows, None)
+
+
+def _weights_by_tagger(events: DataFrame, keys: list[Column], families: list[str],
+                          dictionary: DataFrame | None, districts: DataFrame | None,
+                          stop: DataFrame | None, max_broadcast_rows: int,
+                          extra: Mapping[str, Column] | None) -> DataFrame:
+    """``tag_weights`` with the tags of ``extra`` still marked as custom."""
     if _lookups_are_small(families, dictionary, districts, max_broadcast_rows):
         tagged = _with_lookups(events, families, dictionary, districts, small=True)
         weighted = F.transform(event_tag_array(families), lambda t: F.struct(
@@ -229,6 +260,7 @@ def event_tags(events: DataFrame, dictionary: DataFrame | None, districts: DataF
     repeat their tags. The lookups are broadcast when proven small. ``families``
     restricts the output to some tag families (then only their lookups are needed)."""
     families = list(families)
+    extra = _marked(extra)
     small = _lookups_are_small(families, dictionary, districts, max_broadcast_rows)
     joined = _with_lookups(events, families, dictionary, districts, small)
     weighted = F.transform(event_tag_array(families), lambda t: F.struct(
@@ -236,7 +268,8 @@ def event_tags(events: DataFrame, dictionary: DataFrame | None, districts: DataF
     for column in (extra or {}).values():
         weighted = F.concat(weighted, _as_weighted(column))
     rows = joined.select("sessionid", F.inline(weighted)).where(F.col("tag").isNotNull())
-    return drop_stop_words(rows, stop) if "keyword" in families else rows
+    rows = drop_stop_words(rows, stop) if "keyword" in families else rows
+    return _unmarked(rows) if extra else rows
 
 
 def custom_tag_weights(events: DataFrame, keys: list[Column],

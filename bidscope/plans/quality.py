@@ -55,11 +55,13 @@ FROM g GROUP BY 1
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day (null when the time is unreadable): rows, distinct rows and rows
     that exactly repeat another row in all 85 fields. The reports count repeats; this
-    sizes their effect. Exact repeats are found by grouping on every column, a full
-    shuffle of the log, so it is a data-quality job to run on demand, not per report."""
+    sizes their effect. Rows are compared by day and a 256-bit digest of all fields, so
+    only digests are shuffled."""
     ev = inputs.events(spark, folder)
-    copies = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.groupBy(event_day().alias("day")).agg(
+    row = F.to_json(F.struct(*ev.columns), {"ignoreNullFields": "false"})
+    copies = (ev.groupBy(event_day().alias("day"), F.unhex(F.sha2(row, 256)).alias("row"))
+              .agg(F.count(F.lit(1)).alias("copies")))
+    return copies.groupBy("day").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"))

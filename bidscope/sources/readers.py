@@ -16,10 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ad_log(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
-    """The typed ad log. A column written as ``long`` is exposed as ``longitude``.
-    With ``view``, the log is also registered as a temporary SQL view."""
-    df = spark.read.parquet(path)
-    if "long" in df.columns and "longitude" not in df.columns:
+    """The typed ad log. A column written as ``long`` is exposed as ``longitude``, also
+    where only some of the files have it. With ``view``, the log is also registered as a
+    temporary SQL view."""
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    if "long" in df.columns and "longitude" in df.columns:
+        df = df.withColumn("longitude", F.coalesce("longitude", "long")).drop("long")
+    elif "long" in df.columns:
         df = df.withColumnRenamed("long", "longitude")
     if view:
         df.createOrReplaceTempView(view)

@@ -73,7 +73,9 @@ def profile_lines(profiles: DataFrame) -> DataFrame:
 
 
 def write_profiles(profiles: DataFrame, text_path: str, table_path: str | None = None) -> None:
-    """Writes profile text lines and, optionally, the typed long table as Parquet."""
-    profile_lines(profiles).write.mode("errorifexists").text(text_path)
+    """Writes profile text lines and, optionally, the typed long table as Parquet. With a
+    table, the lines are made from what was written, so profiles are computed once."""
     if table_path:
         profiles.write.mode("errorifexists").parquet(table_path)
+        profiles = profiles.sparkSession.read.parquet(table_path)
+    profile_lines(profiles).write.mode("errorifexists").text(text_path)

@@ -151,3 +151,22 @@ def test_theta_estimate_on_a_large_group(spark):
            for r in ID.approx_unique_devices(events, ["provincename", "cityname"], lg_entries=12).collect()}
     assert got["Q"] == 3.0
     assert abs(got["P"] - 60000) <= 0.05 * 60000
+
+
+def test_long_chains_and_hubs_are_linked(spark):
+    from bidscope.operators.identity import connected_components
+    chain = [(f"c{i:04}", f"c{i + 1:04}") for i in range(500)]
+    hub = [("hub", f"h{i:06}") for i in range(20_000)]
+    groups = connected_components(spark.createDataFrame(chain + hub, "src string, dst string"))
+    got = {(r.label, r["count"]) for r in groups.groupBy("label").count().collect()}
+    assert got == {("c0000", 501), ("h000000", 20_001)}
+
+
+def test_business_district_needs_text_and_clean_json(spark):
+    from bidscope.operators.geo import reply_business
+    from pyspark.sql import functions as F
+    cases = {'{"result":{"business":"Old Town"}}': "Old Town", '{"result":{"business":5}}': "",
+             '{"result":{"business":{"a":1}}}': "", '{"result":{"business":"x"}} junk': "",
+             '{"result":{"business":5},"pois":[{"tag":"shop"}]}': "shop", '{"result"': ""}
+    rows = spark.createDataFrame([(k, f"renderReverse&&renderReverse({k})") for k in cases], "k string, body string")
+    assert {r.k: r.b for r in rows.select("k", reply_business(F.col("body")).alias("b")).collect()} == cases

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidscope.functions import tags as T
@@ -136,3 +137,22 @@ def test_single_family_event_tags(spark, small):
         expected = all_tags.where(F.col("tag").startswith(prefix))
         assert one.count() == expected.count()
         assert one.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_missing_app_id_and_custom_tags(spark, limit):
+    """A missing app id counts as empty, and stop words leave custom tags alone, however
+    large the lookups are."""
+    from bidscope.operators import tagging
+    from pyspark.sql import functions as F
+    events = spark.range(1).select(*(F.lit(None).cast("string").alias(f)
+                                     for f in ("appid", "appname", "sessionid", "requestdate")),
+                                   F.lit("ing|good").alias("keywords"))
+    apps = spark.createDataFrame([("", "Nameless")], "appid string, appname string")
+    stop = spark.createDataFrame([("ing",), ("good",)], "word string")
+    custom = {"own": F.array(F.struct(F.lit("King").alias("tag"), F.lit(3).alias("weight")))}
+    rows = tagging.tag_weights(events, [], ["app"], apps, None, stop, limit, custom).collect()
+    assert sorted((r.tag, r.weight) for r in rows) == [("APPNameless", 1), ("King", 3)]
+    tags = tagging.event_tags(events, apps, None, stop, custom, limit, ["app", "keyword"]).collect()
+    assert {r.tag for r in tags} >= {"APPNameless", "King"}
+    assert "Kgood" not in {r.tag for r in tags}
