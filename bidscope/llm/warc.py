@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _FRAME_BYTES = 1 << 20
 _BUNDLE_BYTES = 256 << 20
+_TASK_BYTES = 32 << 20
 _INDEX = "record_id string, bundle string, frame int, offset long, length long"
 _RECORDS = ("record_id string, target_uri string, record_type string, payload_digest string, "
             "payload_bytes long, refers_to string, payload binary")
@@ -194,5 +195,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                 ["record_id", "target_uri", "record_type", "payload_digest", "payload_bytes",
                  "refers_to", "payload"])
 
-    return (index.select("bundle", "frame", "offset", "length").repartition("bundle", "frame")
+    # Index rows are tiny; what tasks share out is the size of the records they name.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES
+    return (index.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, _RECORDS))
