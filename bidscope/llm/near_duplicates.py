@@ -27,6 +27,10 @@ BANDS, BAND_VALUES = 40, 6
 _CIRCLE = 1 << 20
 _VALUES = BANDS * BAND_VALUES
 _PLANE_LONGS = -(-_VALUES // 64)
+#: Bits, and integers of 64 bits, that tell of how many shingles with a given hash a set
+#: has an odd number.
+_PARITY_BITS = 1024
+_PARITY_LONGS = _PARITY_BITS // 64
 #: Candidates up to this number are broadcast as a filter (8 bytes each).
 _BROADCAST_IDS = 1_000_000
 
@@ -60,6 +64,24 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64).ravel()
 
 
+def parity(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of ``_PARITY_BITS`` hash values, whether an odd number of shingles has it.
+    Two sets differ in at least as many shingles as their parities differ in bits."""
+    places = (shingle_set & np.uint64(_PARITY_BITS - 1)).astype(np.int64)
+    odd = np.bincount(places, minlength=_PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _few_differ(percent: int) -> Column:
+    """Whether the parities of two rows (``n``, ``parity`` and ``other_n``,
+    ``other_parity``) allow a similarity of ``percent``. True for every pair that has it:
+    such sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum."""
+    differ = F.lit(0)
+    for i in range(_PARITY_LONGS):
+        differ += F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
+    return differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+
+
 def _may_reach(percent: int) -> Column:
     """Whether the bit planes of two rows (``planes``, ``other_planes``) differ in so few
     values that their similarity may reach ``percent``: 4.5 standard deviations are
@@ -84,12 +106,12 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
     """Writes and rereads one row per document: a key, the given columns (``doc_id``,
-    ``text`` and any others), the size and a 128-bit fingerprint of its shingle set, and
-    its bands."""
+    ``text`` and any others), the size and a 128-bit fingerprint of its shingle set,
+    its bands, bit planes and parity."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, low, high, bands, planes = [], [], [], [], []
+            count, low, high, bands, planes, odd = [], [], [], [], [], []
             for own in _sets(batch.column(1), size):
                 count.append(len(own))
                 low.append(int(own.sum(dtype=np.uint64)))
@@ -97,14 +119,16 @@ def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
                 values = signature(own) if len(own) else None
                 bands.append(band_hashes(values).view(np.int64) if len(own) else None)
                 planes.append(bit_planes(values) if len(own) else None)
+                odd.append(parity(own) if len(own) else None)
             signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(count, pa.int64()), signed(low), signed(high),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
-                [*batch.schema.names, "n", "low", "high", "bands", "planes"])
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (bands, planes, odd))],
+                [*batch.schema.names, "n", "low", "high", "bands", "planes", "parity"])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema]
-    (docs.mapInArrow(sign, ", ".join([*kinds, "n long, low long, high long, bands array<long>, planes array<long>"]))
+    added = "n long, low long, high long, bands array<long>, planes array<long>, parity array<long>"
+    (docs.mapInArrow(sign, ", ".join([*kinds, added]))
      .withColumn("key", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(folder))
     return docs.sparkSession.read.parquet(folder)
@@ -167,12 +191,12 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> tuple[DataFrame, DataF
     mixed = (placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"))
              .where("x != y").select("band"))
     placed = saved(placed.join(mixed, "band").select("band", "key", "n", "label")
-                   .join(rows.select("key", "bands", "planes"), "key"), "undecided")
+                   .join(rows.select("key", "bands", "planes", "parity"), "key"), "undecided")
     other = placed.select(*(F.col(c).alias(f"other_{c}") for c in placed.columns))
     # Each pair is taken in one of its common bands, and only if it may be similar enough.
     second = saved(placed.join(other, (F.col("band") == F.col("other_band")) & (F.col("key") < F.col("other_key"))
                                & (F.col("label") != F.col("other_label")) & fits(F.col("n"), F.col("other_n"))
-                               & _may_reach(percent)
+                               & _may_reach(percent) & _few_differ(percent)
                                & (F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")))
                    .select(F.col("key").alias("a"), F.col("other_key").alias("b"))
                    .join(first, ["a", "b"], "left_anti"), "second-pairs")
@@ -213,7 +237,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: i
     row = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("rest"))
     rows, groups = _grouped(row, percent, shingle_words)
-    kept = (rows.drop("bands", "planes").join(groups, ["low", "high"], "left")
+    kept = (rows.drop("bands", "planes", "parity").join(groups, ["low", "high"], "left")
             .where((F.col("n") == 0) | (F.col("key") == F.col("first.key"))))
     return kept.select(*(F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`").alias(c)
                          for c in docs.columns))

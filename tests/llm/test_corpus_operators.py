@@ -51,6 +51,16 @@ def shingle_set(text):
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
 
 
+def test_parity_never_overstates_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        other = np.unique(np.append(one[size // 8:], rng.integers(0, 1 << 63, size // 8, np.uint64)))
+        bits = np.bitwise_count(near_duplicates.parity(one) ^ near_duplicates.parity(other)).sum()
+        assert bits <= len(np.setxor1d(one, other))
+        assert size > 100 or bits >= 0.8 * len(np.setxor1d(one, other))
+
+
 def test_near_duplicates(spark, corpus):
     sets = [shingle_set(t) for _, t in corpus]
     group = list(range(len(corpus)))
