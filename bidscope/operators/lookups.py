@@ -62,28 +62,30 @@ def fill_app_name(df: DataFrame, apps: DataFrame, default) -> DataFrame:
     return named.withColumn("appname", name).drop("_dict_name", "_hit").select(*df.columns)
 
 
-def app_funnel(events: DataFrame, lookup: DataFrame, miss_name) -> DataFrame:
+def app_funnel(events: DataFrame, lookup: DataFrame, miss_name, rules: str = "standard") -> DataFrame:
     """Request funnel per app name for events with an app id.
 
     Events are first aggregated per (appname, appid), so the name lookup and the final
     regrouping only see one row per distinct pair, never one per event."""
     from bidscope.operators.reports import request_funnel
 
-    pre = request_funnel(events_with_app_id(events), ["appname", "appid"])
+    pre = request_funnel(events_with_app_id(events), ["appname", "appid"], rules)
     sums = [F.sum(c).cast("long").alias(c) for c in ("raw_requests", "valid_requests", "ad_requests")]
     return fill_app_name(pre, lookup, miss_name).groupBy("appname").agg(*sums)
 
 
-def app_funnel_from_dictionary(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+def app_funnel_from_dictionary(events: DataFrame, dictionary: DataFrame,
+                               rules: str = "standard") -> DataFrame:
     """Funnel per app name, filling empty names from the parsed dictionary file;
     apps it lacks group under 不明确."""
-    return app_funnel(events, dictionary, UNCLEAR_APP)
+    return app_funnel(events, dictionary, UNCLEAR_APP, rules)
 
 
-def app_funnel_from_store(events: DataFrame, directory: DataFrame) -> DataFrame:
+def app_funnel_from_store(events: DataFrame, directory: DataFrame,
+                          rules: str = "standard") -> DataFrame:
     """Funnel per app name, filling empty names from the published directory; all
     misses form one null group."""
-    return app_funnel(events, directory, None)
+    return app_funnel(events, directory, None, rules)
 
 
 def unknown_app_ids(events: DataFrame, directory: DataFrame) -> DataFrame:

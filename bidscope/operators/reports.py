@@ -32,10 +32,10 @@ def region_kpis(df: DataFrame, rules: str = "standard") -> DataFrame:
     return kpis(df, text_keys(REGION), rules)
 
 
-def request_funnel(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+def request_funnel(df: DataFrame, keys: list[Column | str], rules: str = "standard") -> DataFrame:
     """Raw, valid and ad requests per group."""
     return df.groupBy(*keys).agg(*measure_aggregates(
-        "standard", ["raw_requests", "valid_requests", "ad_requests"]))
+        rules, ["raw_requests", "valid_requests", "ad_requests"]))
 
 
 def auction_counts(df: DataFrame, keys: list[Column | str]) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Click-probability job: fit on the log's effective impressions and score them."""
+"""Click-probability job: learn from the log's effective impressions and score them."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import model as M
@@ -10,11 +9,6 @@ from bidscope.plans import inputs
 
 
 def click_probability_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Every effective impression with its click label and modelled click probability.
-
-    The labelled rows are persisted (memory, spilling to disk) because the optimizer
-    passes over them several times."""
-    rows = M.click_training_rows(inputs.events(spark, folder)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    model = M.fit_click_model(rows)
-    return M.score_clicks(model, rows)
+    """Every effective impression with its click label and the click probability that a
+    model of other sessions gives it."""
+    return M.cross_scored_clicks(M.click_training_rows(inputs.events(spark, folder)))

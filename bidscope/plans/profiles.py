@@ -202,13 +202,18 @@ def top_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return top_by_count(_keyword_counts(spark, folder), "keyword", "events", k)
 
 
+#: Groups of tasks whose keyword sketches merge first.
+SKETCH_GROUPS = 64
+
+
 def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20,
                         tracked: int = 100_000) -> DataFrame:
     """Estimated ``k`` most frequent keywords from a frequent-items sketch.
 
     Each task builds a sketch of at most ``tracked`` items over its events' kept
-    keywords (it starts small and grows only as needed); the sketches merge into one, so
-    memory and shuffle stay bounded however many distinct keywords there are. A count's
+    keywords (it starts small and grows only as needed). The sketches merge within
+    ``SKETCH_GROUPS`` groups of tasks and then into one, so no task reads a sketch of
+    every other, and memory stays bounded however many distinct keywords there are. A count's
     error is at most a few times ``total / tracked``, so ``tracked`` is set well above
     the number of keywords whose counts must be estimated to a few percent. Stop words
     are removed before sketching."""
@@ -216,7 +221,10 @@ def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20,
     tokens = events.select(F.explode(T.keyword_tokens()).alias("keyword"))
     kept = tokens.join(inputs.stop_words(spark, folder).withColumnRenamed("word", "keyword"),
                        "keyword", "left_anti")
-    top = kept.agg(F.expr(f"approx_top_k(keyword, {int(k)}, {int(tracked)})").alias("top"))
+    merged = (kept.withColumn("part", F.spark_partition_id() % SKETCH_GROUPS).groupBy("part")
+              .agg(F.expr(f"approx_top_k_accumulate(keyword, {int(tracked)})").alias("sketch"))
+              .agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch")))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return (top.select(F.inline("top"))
             .select(F.col("item").alias("keyword"), F.col("count").cast("double")
                     .alias("events_estimate")))

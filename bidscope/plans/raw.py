@@ -125,10 +125,9 @@ def ingest_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
 
 def write_raw_city_counts_hashed(spark: SparkSession, folder: str, out: str) -> None:
     """City counts from raw lines as ``(province,(city,ct))`` text, one file per
-    distinct province hash bucket, as many files as there are provinces."""
+    province."""
     counts = raw_city_counts(spark, folder).cache()
-    provinces = counts.select("provincename").distinct().count()
-    writers.write_hashed_by_province(counts, out, provinces)
+    writers.write_hashed_by_province(counts, out)
     counts.unpersist()
 
 

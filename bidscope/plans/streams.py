@@ -50,7 +50,11 @@ def stream_app_dictionary_updates(spark: SparkSession, folder: str) -> DataFrame
 
 def stream_hourly_kpis_watermarked(spark: SparkSession, folder: str,
                                    lateness: str = "6 hours") -> DataFrame:
-    """Hourly measures by event time for the hours the watermark has closed."""
+    """Hourly measures by event time for the hours the watermark has closed.
+
+    An hour is written once events ``lateness`` after its end have arrived, so the last
+    hours of the log are still open when the job stops and are not in the result. Events
+    without a readable time belong to no hour, and events of a closed hour are dropped."""
     run = new_run_folder(spark, "hourly-stream")
     jobs.run_hourly_kpis_stream(spark, _table_glob(folder, "ad_events"), f"{run}/out",
                                 f"{run}/checkpoint", lateness)

@@ -6,7 +6,7 @@ one file (JSON report) are small aggregates; the large tables are written in par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,21 +26,17 @@ def write_jdbc_report(report: DataFrame, url: str, table: str,
     report.write.mode("overwrite").jdbc(url, table, properties=properties or {})
 
 
-def _hashed_lines(counts: DataFrame) -> DataFrame:
-    return counts.select(F.format_string("(%s,(%s,%d))", "provincename", "cityname", "ct")
-                         .alias("line"), "provincename")
-
-
-def write_hashed_by_province(counts: DataFrame, path: str, files: int) -> None:
-    """Text lines ``(province,(city,ct))`` hashed by province into exactly ``files``
-    part files (some may be empty when provinces share a hash bucket); all lines of one
-    province land in one file. ``files`` is normally the number of distinct provinces.
-
-    The lines are formatted by Spark; the final per-partition text write goes through
-    the RDD writer because it keeps empty partitions as files."""
-    n = max(1, int(files))
-    lines = _hashed_lines(counts).repartition(n, "provincename").select("line")
-    lines.rdd.map(lambda r: r[0]).saveAsTextFile(path)
+def write_hashed_by_province(counts: DataFrame, path: str) -> None:
+    """Text lines ``(province,(city,ct))`` in as many part files as there are provinces,
+    each with all lines of one province. Provinces are numbered in text order (one small
+    row each), and a province's number is its partition."""
+    provinces = counts.select("provincename").distinct()
+    numbers = provinces.select("provincename", F.row_number().over(Window.orderBy("provincename"))
+                               .alias("number"))
+    (counts.join(numbers, "provincename")
+     .select(F.format_string("(%s,(%s,%d))", "provincename", "cityname", "ct").alias("line"), "number")
+     .repartitionById(max(1, provinces.count()), "number").select("line")
+     .write.mode("errorifexists").text(path))
 
 
 def write_per_province(counts: DataFrame, path: str) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from bidscope.operators import lookups as L
 
 
@@ -58,3 +60,17 @@ def test_text_dictionary_last_line_wins_in_file_order(spark, scratch):
     with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
         fh.write("ab\nab \nAB\nab\n")
     assert sorted(r.word for r in read_stop_words(spark, f"{scratch}/stop.txt").collect()) == ["AB", "ab", "ab "]
+
+
+def test_app_funnel_under_first_match_rules(spark):
+    events = spark.createDataFrame([("a", "App", 1, 1), ("a", "App", 1, 3), ("a", "App", 2, 3)],
+                                   "appid string, appname string, requestmode int, processnode int")
+    for name in ("iseffective", "isbilling", "isbid", "iswin", "adorderid",
+                 "adplatformproviderid"):
+        events = events.withColumn(name, F.lit(0))
+    for name in ("winprice", "adpayment"):
+        events = events.withColumn(name, F.lit(0.0))
+    names = spark.createDataFrame([], "appid string, appname string")
+    funnel = lambda **kw: [tuple(r) for r in L.app_funnel_from_dictionary(events, names, **kw).collect()]
+    assert funnel() == [("App", 2, 1, 1)]
+    assert funnel(rules="first_match") == [("App", 2, 0, 0)]

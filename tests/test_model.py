@@ -3,6 +3,7 @@ a planted signal (including rows with missing values)."""
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -49,3 +50,21 @@ def test_held_out_accuracy_on_planted_signal(spark):
     by_slot = {r.adspacetype: r.p for r in scored.groupBy("adspacetype")
                .agg(F.avg("click_probability").alias("p")).collect()}
     assert by_slot["5"] > 3 * max(v for k, v in by_slot.items() if k not in ("5", None))
+
+
+def test_scores_come_from_other_sessions(spark):
+    rnd = random.Random(3)
+    # No feature tells of clicks here, so honest scores stay near the base rate.
+    rows = [(f"s{i}", 0.0 if rnd.random() > 0.1 else 1.0, *(f"v{rnd.randrange(200)}" for _ in M.CATEGORICAL))
+            for i in range(2000)]
+    rows += [(None, 0.0, *([None] * len(M.CATEGORICAL)))] * 3
+    schema = "sessionid string, clicked double, " + ", ".join(f"{c} string" for c in M.CATEGORICAL)
+    labelled = spark.createDataFrame(rows, schema)
+    got = M.cross_scored_clicks(labelled, fit_rows=1500).collect()
+    assert len(got) == len(rows)
+    rate = sum(r.clicked for r in got) / len(got)
+    loss = lambda p, y: -math.log(p if y else 1 - p)
+    assert sum(loss(r.click_probability, r.clicked) for r in got) <= 1.02 * sum(loss(rate, r.clicked) for r in got)
+    one = M.cross_scored_clicks(labelled.limit(1)).collect()
+    assert [r.click_probability for r in one] == [None]
+    assert M.cross_scored_clicks(labelled.limit(0)).collect() == []
