@@ -22,10 +22,10 @@ from bidscope.llm.hashing import mix, shingles, slices, window_hashes, word_hash
 from bidscope.operators.identity import connected_components
 from bidscope.session import new_run_folder
 
-#: A pair of similarity 0.85 agrees in none of the bands with a chance below 1e-8.
-BANDS, BAND_VALUES = 40, 6
 _CIRCLE = 1 << 20
-_VALUES = BANDS * BAND_VALUES
+_VALUES = 240
+#: The chance that a pair just similar enough agrees in no band stays below this.
+_MISSED = 1e-8
 _PLANE_LONGS = -(-_VALUES // 64)
 #: Bits, and integers of 64 bits, that tell of how many shingles with a given hash a set
 #: has an odd number.
@@ -47,11 +47,19 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return values
 
 
-def band_hashes(values: np.ndarray) -> np.ndarray:
-    """One hash per band of a signature."""
-    bands = values.reshape(BANDS, BAND_VALUES).astype(np.uint64)
-    out = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for k in range(BAND_VALUES):
+def band_width(percent: int) -> int:
+    """The most signature values per band with which a pair of similarity ``percent`` / 100
+    is missed with a chance below ``_MISSED``, or 1."""
+    widths = [w for w in range(1, _VALUES + 1) if _VALUES % w == 0
+              and (1 - (percent / 100) ** w) ** (_VALUES // w) < _MISSED]
+    return max(widths, default=1)
+
+
+def band_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """One hash per band of ``width`` values of a signature."""
+    bands = values.reshape(-1, width).astype(np.uint64)
+    out = np.arange(1, len(bands) + 1, dtype=np.uint64)
+    for k in range(width):
         out = mix(out + bands[:, k])
     return out
 
@@ -104,10 +112,11 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
-def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
+def _signed(docs: DataFrame, percent: int, size: int, folder: str) -> DataFrame:
     """Writes and rereads one row per document: a key, the given columns (``doc_id``,
     ``text`` and any others), the size and a 128-bit fingerprint of its shingle set,
     its bands, bit planes and parity."""
+    width = band_width(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +126,7 @@ def _signed(docs: DataFrame, size: int, folder: str) -> DataFrame:
                 low.append(int(own.sum(dtype=np.uint64)))
                 high.append(int(mix(own + np.uint64(1)).sum(dtype=np.uint64)))
                 values = signature(own) if len(own) else None
-                bands.append(band_hashes(values).view(np.int64) if len(own) else None)
+                bands.append(band_hashes(values, width).view(np.int64) if len(own) else None)
                 planes.append(bit_planes(values) if len(own) else None)
                 odd.append(parity(own) if len(own) else None)
             signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
@@ -164,7 +173,7 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> tuple[DataFrame, DataF
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = _signed(docs, size, f"{folder}/signed")
+    rows = _signed(docs, percent, size, f"{folder}/signed")
     first_row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     sets = saved(rows.where("n > 0").groupBy("low", "high")
                  .agg(F.min("key").alias("key"), F.min(first_row).alias("first")), "sets")

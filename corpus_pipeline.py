@@ -25,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keeps one document of each group of near duplicates, which share at least 0.8 of
+    their shingles."""
+    return near_duplicates.without_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bidscope.llm import (decontamination, fingerprints, language_model, near_duplicates, packing,
                           personal_data, toxicity, warc)
 from bidscope.session import new_run_folder
@@ -77,6 +78,26 @@ def test_near_duplicates(spark, corpus):
     assert kept.count() == len(set(group))
 
 
+def test_training_data_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Made-up texts, one with similarity 0.82 and one with 0.78 to the first."""
+    whole = [f"w{i}" for i in range(100)]
+    for changed, similarity, kept in ((13, 0.82, [1]), (17, 0.78, [1, 2])):
+        texts = " ".join(whole), " ".join(whole[:-changed] + ["other"] * changed)
+        one, other = map(shingle_set, texts)
+        assert round(len(one & other) / len(one | other), 2) == similarity
+        got = corpus_pipeline.drop_near_duplicates(spark, table(spark, enumerate(texts, 1)), "").collect()
+        assert sorted(r.doc_id for r in got) == kept
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_bands_miss_hardly_any_pair(percent):
+    width = near_duplicates.band_width(percent)
+    values = np.arange(240, dtype=np.uint32)
+    bands = len(near_duplicates.band_hashes(values, width))
+    assert bands * width == 240
+    assert (1 - (percent / 100) ** width) ** bands < 1e-8
+
+
 def test_packing_fills_sequences_without_gaps(spark, corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
