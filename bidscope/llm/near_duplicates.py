@@ -12,6 +12,7 @@ Jaccard similarity on the full shingle sets decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -90,19 +91,29 @@ def _few_differ(percent: int) -> Column:
     return differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
 
 
+def most_different(percent: int) -> int:
+    """In how many signature values the bit planes of a pair of similarity ``percent`` / 100
+    may differ. The pair exceeds it with a hundredth of the chance ``_MISSED``."""
+    differ = (1 - percent / 100) * 15 / 16
+    most, above = _VALUES, 0.0
+    while most:
+        above += comb(_VALUES, most) * differ**most * (1 - differ)**(_VALUES - most)
+        if above >= _MISSED / 100:
+            break
+        most -= 1
+    return most
+
+
 def _may_reach(percent: int) -> Column:
     """Whether the bit planes of two rows (``planes``, ``other_planes``) differ in so few
-    values that their similarity may reach ``percent``: 4.5 standard deviations are
-    allowed, which a true pair exceeds less than once in 100,000 times."""
-    agree = percent / 100 + (1 - percent / 100) / 16
-    most = _VALUES * (1 - agree) + 4.5 * (_VALUES * agree * (1 - agree)) ** 0.5
+    values that their similarity may reach ``percent``."""
     differ = F.lit(0)
     for i in range(_PLANE_LONGS):
         either = F.lit(0).cast("long")
         for k in range(i, 4 * _PLANE_LONGS, _PLANE_LONGS):
             either = either.bitwiseOR(F.col("planes")[k].bitwiseXOR(F.col("other_planes")[k]))
         differ += F.bit_count(either)
-    return differ <= most
+    return differ <= most_different(percent)
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,13 @@ def test_bands_miss_hardly_any_pair(percent):
     assert (1 - (percent / 100) ** width) ** bands < 1e-8
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 90, 95, 99])
+def test_bit_planes_miss_hardly_any_pair(percent):
+    differ = 15 / 16 * (1 - percent / 100)
+    above = range(int(near_duplicates.most_different(percent)) + 1, 241)
+    assert sum(comb(240, k) * differ**k * (1 - differ)**(240 - k) for k in above) < 1e-8
+
+
 def test_packing_fills_sequences_without_gaps(spark, corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
