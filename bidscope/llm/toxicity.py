@@ -1,10 +1,9 @@
 """Toxic documents by a string-kernel support vector machine.
 
 Words are compared by the letter sequences they share, gaps allowed but discounted, so
-an insult stays recognisable with characters inserted or spaced out. The kernel is
-approximated from a few landmark words (Nystroem): a text is described by how similar its
-worst words are to each landmark, and a linear machine on these features is trained on
-labelled texts.
+an insult stays recognisable with characters inserted or spaced out. A text is described
+by how similar its worst words are to each of a few landmark words, and a linear machine
+on these features is trained on labelled texts.
 """
 
 from __future__ import annotations
