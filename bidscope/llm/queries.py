@@ -5,13 +5,15 @@ Every function takes ``(spark, folder)`` and works on whole tables and whole tex
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import (decontamination, fingerprints, language_model, near_duplicates, packing,
-                          personal_data, repeated_bytes, repeated_words, toxicity, warc)
+from bidscope.llm import (clustering, decontamination, fingerprints, language_model, near_duplicates,
+                          packing, personal_data, repeated_bytes, repeated_words, sharding,
+                          token_alignment, toxicity, warc)
 from bidscope.session import new_run_folder
 
 
@@ -19,8 +21,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +103,33 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
                         F.sha2(text(base), 256).alias("base_sha256"),
                         text([k.name for k in personal_data.KINDS]).alias("spans"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards with nearly equal bytes: where each one went."""
+    sharded = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select("doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in two tokenizations: how their tokens line up, and how common the
+    links between their ids are in the corpus."""
+    aligned = token_alignment.align_documents(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.documents.drop("groups")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All sound embeddings in 16 clusters, with how far they are from their centroids."""
+    found = clustering.cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3)
+    digest = [hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids.tolist()]
+    # At most one row per cluster.
+    spread = dict(found.assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame(
+        [(c, spread[c], sum(spread.values()), digest[c]) for c in spread],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return (found.assigned.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
