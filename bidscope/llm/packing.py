@@ -15,14 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.llm.hashing import slices
 from bidscope.session import new_run_folder
 
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, ids binary"
-#: Word encodings that a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 200_000
+#: Word encodings that a task remembers before it drops all but those in use.
+_REMEMBERED_WORDS = 500_000
+_SLICE_BYTES = 2 << 20
 _PUNCTUATION = ".,;:!?*#&%$|"
 #: Pieces that one task ranks at a time.
 _RANK_BLOCK = 100_000
@@ -65,18 +67,19 @@ class WordEncoder:
         self._parts.update((part, self._ids(part).tobytes()) for part in new if part not in self._parts)
         self._words.update((word, self._parts[a] + self._parts[b]) for word, (a, b) in zip(words, split))
 
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        data = (text or "").encode()
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        encoded = [(text or "").encode() for text in texts]
         # Special tokens are told by their exact spelling.
-        words = (data if b"<|" in data else data.lower()).split()
-        new = [w for w in set(words) if w not in self._words]
+        split = [(data if b"<|" in data else data.lower()).split() for data in encoded]
+        used = set().union(*split)
+        new = [w for w in used if w not in self._words]
         if len(self._words) + len(new) > _REMEMBERED_WORDS:
-            self._words, self._parts = {}, {"": b""}
-            new = list(set(words))
+            self._words = {w: self._words[w] for w in used if w in self._words}
+            self._parts = {"": b""}
         if new:
             self._learn(new)
-        return b"".join(map(self._words.__getitem__, words))
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
@@ -93,10 +96,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = WordEncoder(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(low, high - low) for b in batches for low, high in slices(b.column(1), _SLICE_BYTES)):
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                data = encode(text.as_py()) + end
+            for row, data in enumerate(encode(batch.column(1).to_pylist())):
+                data += end
                 for k, at in enumerate(range(0, len(data), width)):
                     part = data[at:at + width]
                     rows.append(row)
@@ -156,7 +159,9 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to ``pieces`` (any columns, with a ``length``
     between 1 and ``capacity``): no two pieces overlap and each sequence is filled from
-    0 on without gaps.
+    0 on without gaps. Pieces of another length, or none, are left out; repeated ones get
+    places of their own; an empty table gives no rows. Columns that are called like the
+    added ones are replaced, all others stay as they are.
 
     The pieces are written once below the session's shared folder. Their ranks come from
     counts per length and block of rows, so a length that most documents share is still
@@ -166,25 +171,26 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     folder = new_run_folder(spark, "packing")
     pieces.write.parquet(folder)
     pieces = spark.read.parquet(folder)
+    pieces = pieces.where(F.col("length").between(1, capacity))
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     blocks = max(1, -(-sum(counts.values()) // _RANK_BLOCK))
-    keys = [F.col(c) for c in pieces.columns if c != "ids"]
-    blocked = pieces.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(blocks)))
-    from pyspark.sql import Window
-    before = (blocked.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_before", F.sum("_n").over(
-                  Window.partitionBy("length").orderBy("_block")) - F.col("_n")).drop("_n"))
-    ranked = (blocked.withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("length", "_block").orderBy(*keys)) - 1)
-              .join(before, ["length", "_block"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")))
+    own = F.struct(*(f"`{c}`" for c in pieces.columns if c != "ids"))
+    blocked = pieces.select("length", F.struct("*").alias("piece"), own.alias("own"),
+                            F.pmod(F.xxhash64(own), F.lit(blocks)).alias("block"))
+    before = (blocked.groupBy("length", "block").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("block")) - F.col("n"))
+              .drop("n"))
+    ranked = (blocked.withColumn("rank", F.row_number().over(
+                  Window.partitionBy("length", "block").orderBy("own")) - 1)
+              .join(before, ["length", "block"])
+              .select("length", "piece", (F.col("rank") + F.col("before")).alias("rank")))
     # The plan has a few runs per length, whatever the number of documents.
     plan = spark.createDataFrame(
         plan_slots(counts, capacity),
-        "length long, _low long, _high long, _per long, _sequence long, _offset long")
-    slot = F.col("_rank") - F.col("_low")
-    return (ranked.join(F.broadcast(plan), "length")
-            .where(F.col("_rank").between(F.col("_low"), F.col("_high")))
-            .select(*pieces.columns,
-                    (F.col("_sequence") + F.floor(slot / F.col("_per"))).alias("sequence_id"),
-                    (F.col("_offset") + F.pmod(slot, F.col("_per")) * F.col("length")).alias("offset")))
+        "length long, low long, high long, per long, sequence long, start long")
+    slot = F.col("rank") - F.col("low")
+    added = {"sequence_id": F.col("sequence") + F.floor(slot / F.col("per")),
+             "offset": F.col("start") + F.pmod(slot, F.col("per")) * F.col("length")}
+    return (ranked.join(F.broadcast(plan), "length").where(F.col("rank").between(F.col("low"), F.col("high")))
+            .select(*(F.col("piece").getField(c).alias(c) for c in pieces.columns if c not in added),
+                    *(c.alias(name) for name, c in added.items())))
