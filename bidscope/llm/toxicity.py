@@ -2,8 +2,9 @@
 
 Words are compared by the letter sequences they share, gaps allowed but discounted, so
 an insult stays recognisable with characters inserted or spaced out. A text is described
-by how similar its worst words are to each of a few landmark words, and a linear machine
-on these features is trained on labelled texts.
+by how similar its worst words are to each of a few landmark words. Mapped by the
+landmarks' similarities to each other (the Nyström method), these are features on which a
+linear machine does the work of one with the kernel itself; it is trained on labelled texts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _STEMS = (4, 5, 6, 7)
 #: Longer words are compared in overlapping parts of this length.
 _PART = 24
 _BLOCK = 512
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 100_000
 #: Three or more single characters with single spaces between them.
 _SPACED = re.compile(rb"(?<![^\s])[^\s](?: [^\s]){2,}(?![^\s])")
 
@@ -90,17 +91,36 @@ def similarity(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     return out
 
 
+def landmark_map(landmarks: list[bytes]) -> np.ndarray:
+    """The inverse square root of the landmarks' own kernel matrix. Products of similarities
+    that it maps approximate the kernel between any two words."""
+    near = similarity(landmarks, landmarks).astype(float)
+    values, vectors = np.linalg.eigh((near + near.T) / 2)
+    return vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+
+
+def _mapped(features: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The features with their similarities to the landmarks mapped by ``root``."""
+    rows = features.reshape(len(features), WORST, len(root) + 1)
+    return np.concatenate([rows[..., :-1] @ root, rows[..., -1:]], 2).reshape(features.shape)
+
+
 @dataclass
 class ToxicityModel:
-    """Landmarks, the weights of a document's features and the scale of its score."""
+    """Landmarks with their map, the weights of a document's mapped features and the scale
+    of its score."""
     landmarks: list[bytes]
+    root: np.ndarray
     weights: np.ndarray
     slope: float
     base: float
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """Chance that a document with these features is toxic."""
-        return _logistic((features @ self.weights[:-1] + self.weights[-1]) * self.slope + self.base)
+    def score(self, texts: pa.Array, features: Features) -> np.ndarray:
+        """Chance that each text is toxic."""
+        decision = np.zeros(len(texts))
+        if self.landmarks:
+            decision = _mapped(features(texts), self.root) @ self.weights[:-1] + self.weights[-1]
+        return _logistic(decision * self.slope + self.base)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -236,11 +256,13 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, landma
         seen = (sample.repartition(spark.sparkContext.defaultParallelism)
                 .mapInArrow(featured, "toxic int, features array<float>").toArrow())
         x = seen.column("features").combine_chunks().values.to_numpy().reshape(seen.num_rows, -1)
+        root = landmark_map(chosen_marks)
+        x = _mapped(x.astype(float), root)
         toxic = seen.column("toxic").to_numpy().astype(float)
-        weights = _fit_machine(x.astype(float), 2 * toxic - 1, np.ones(len(x)))
-        return ToxicityModel(chosen_marks, weights, *_fit_scale(x @ weights[:-1] + weights[-1], toxic))
+        weights = _fit_machine(x, 2 * toxic - 1, np.ones(len(x)))
+        return ToxicityModel(chosen_marks, root, weights, *_fit_scale(x @ weights[:-1] + weights[-1], toxic))
     mean = min(max(sample.agg(F.avg("toxic")).first()[0] or 0.0, 1e-9), 1 - 1e-9)
-    return ToxicityModel([], np.zeros(1), 0.0, float(np.log(mean / (1 - mean))))
+    return ToxicityModel([], np.zeros((0, 0)), np.zeros(1), 0.0, float(np.log(mean / (1 - mean))))
 
 
 def _different(words: list[tuple[str, float]], most: int) -> list[bytes]:
@@ -264,8 +286,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features(model.landmarks)
         for batch in batches:
-            score = model.score(features(batch.column(1)) if model.landmarks
-                                else np.zeros((batch.num_rows, 0)))
+            score = model.score(batch.column(1), features)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score.astype(float)),
                  pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
@@ -281,10 +302,10 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features(model.landmarks)
-        for batch in batches:
-            score = model.score(features(batch.column(place)) if model.landmarks
-                                else np.zeros((batch.num_rows, 0)))
-            yield batch.filter(pa.array(score < threshold))
+        for whole in batches:
+            for low, high in slices(whole.column(place)):
+                batch = whole.slice(low, high - low)
+                yield batch.filter(pa.array(model.score(batch.column(place), features) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
