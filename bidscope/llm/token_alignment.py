@@ -31,6 +31,8 @@ from bidscope.session import new_run_folder
 _SLICE_BYTES = 4 << 20
 #: A space before white space or at an end: no new word begins behind it.
 _UNCLEAR_SPACE = re.compile(r"(?:\A| )(?:\s|\Z)")
+#: Words that the tokenizers get at a time.
+_WORDS = 20_000
 _SPACE_MARK = "▁"
 _COMMA, _SIDE, _GROUP = range(3)
 
@@ -117,9 +119,8 @@ class AlignedWords:
         # White space at a word's ends would merge with that of its neighbours.
         alone = {w for w in words if w[-1] == " " or w[0].isspace()}
         together = [w for w in words if w not in alone and _SPACE_MARK not in w]
-        parts = pair.encode(together) if together else []
-        for word in alone:
-            parts += pair.encode([word])
+        batches = [together[i:i + _WORDS] for i in range(0, len(together), _WORDS)]
+        parts = [part for words in batches + [[w] for w in alone] for part in pair.encode(words)]
         known = [w for part in parts for w in part[0]]
         self.place = {w: i for i, w in enumerate(known)}
         a, b = (np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts)]) for i in (1, 2))
@@ -172,7 +173,12 @@ _DOCUMENT = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, n_be
 
 
 def _bytes(numbers: np.ndarray) -> bytes:
-    return numbers.astype(np.int32).tobytes()
+    """Numbers below 2**31 with bytes of equal weight together, which compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep_groups: bool) -> dict:
@@ -272,7 +278,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups:
 
 def _with_counts(chunk: dict[str, pa.Scalar]) -> pa.RecordBatch:
     """The documents of a slice, with the corpus-wide counts of their links."""
-    word_ends, words, link_ends, links = (np.frombuffer(chunk[n].as_py(), np.int32) for n in (
+    word_ends, words, link_ends, links = (_numbers(chunk[n].as_py()) for n in (
         "word_ends", "words", "link_ends", "links"))
     sums = []
     known = chunk["known"].values
