@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from bidscope.llm.exchange import (answer, pack_sorted, range_borders, range_count, read_shared,
                                    rows_of, shared_hashes, unpack_sorted, write_chunks)
-from bidscope.llm.hashing import byte_values, range_hashes, slices, text_bytes, window_hashes
+from bidscope.llm.hashing import byte_values, mix, range_hashes, slices, text_bytes, window_hashes
 from bidscope.llm.repeated_words import covered, runs
 from bidscope.session import new_run_folder
 
@@ -79,7 +79,8 @@ def _find_runs(texts: pa.Array, length: int) -> _Runs:
             tails = grams[last[:, None] + steps] == anchor[:, None]
             inner = ((heads.sum(1) > 1) | (tails.sum(1) > 1)
                      | (first + heads.argmax(1) != last + tails.argmax(1)))
-            parts.append((first + done, last + done, anchor,
+            # The smallest of many hashes is a small one; mixed again, anchors spread evenly.
+            parts.append((first + done, last + done, mix(anchor),
                           range_hashes(values, first, last + length), inner))
         done += len(data)
     if not parts:
