@@ -104,5 +104,5 @@ def without_contained_items(docs: DataFrame, benchmark: DataFrame, percent: int
     found = docs.sparkSession.read.parquet(folder)
     if found.count() <= _BROADCAST_ROWS:
         found = F.broadcast(found)
-    kept = docs.select("*", *keys).join(found, ["_a", "_b"], "left_anti")
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+    kept = docs.select(F.struct("*").alias("row"), *keys).join(found, ["_a", "_b"], "left_anti")
+    return kept.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidscope.llm.hashing import mix, shingles, slices, window_hashes, word_hashes
 from bidscope.operators.identity import connected_components
@@ -146,9 +147,8 @@ def _signed(docs: DataFrame, percent: int, size: int, folder: str) -> DataFrame:
                  *(pa.array(x, pa.list_(pa.int64())) for x in (bands, planes, odd))],
                 [*batch.schema.names, "n", "low", "high", "bands", "planes", "parity"])
 
-    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema]
     added = "n long, low long, high long, bands array<long>, planes array<long>, parity array<long>"
-    (docs.mapInArrow(sign, ", ".join([*kinds, added]))
+    (docs.mapInArrow(sign, StructType([*docs.schema, *StructType.fromDDL(added)]))
      .withColumn("key", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(folder))
     return docs.sparkSession.read.parquet(folder)

@@ -12,6 +12,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +24,7 @@ _SKIPPABLE, _FOOTER = 0x184D2A5E, 0x8F92EAB1
 _FRAME_BYTES = 1 << 20
 _BUNDLE_BYTES = 256 << 20
 _TASK_BYTES = 32 << 20
+_ID = "urn:record:"
 _INDEX = "record_id string, bundle string, frame int, offset long, length long"
 _RECORDS = ("record_id string, target_uri string, record_type string, payload_digest string, "
             "payload_bytes long, refers_to string, payload binary")
@@ -54,20 +56,20 @@ def mark_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
 
 def _record(record_id: str | None, uri: str | None, payload: bytes, digest: str,
-            refers_to: str | None) -> bytes:
-    """A revisit keeps the HTTP header, with the payload's length, and not the payload."""
+            refers_to: str | None, date: str) -> bytes:
+    """A revisit keeps the HTTP header, with the payload's length, and not the payload.
+    A record without an id gets a random one."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Payload-Digest: sha256:{digest}",
+            f"WARC-Record-ID: <{f'{_ID}{record_id}' if record_id is not None else uuid.uuid4().urn}>",
+            f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
-    if record_id is not None:
-        head.append(f"WARC-Record-ID: <urn:record:{record_id}>")
     if uri is not None:
         head.append("WARC-Target-URI: " + " ".join(uri.split()))
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:record:{refers_to}>",
+        head += [f"WARC-Refers-To: <{_ID}{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -108,12 +110,14 @@ class _Bundle:
         self._out.close()
 
 
-def write_bundles(records: DataFrame, folder: str) -> DataFrame:
+def write_bundles(records: DataFrame, folder: str, written_at: datetime | None = None) -> DataFrame:
     """Writes the rows of ``mark_revisits`` to new bundles in ``folder``, which all
-    workers must share, and returns the index that maps record ids to offsets.
+    workers must share, and returns the index that maps record ids to offsets. All records
+    carry the date ``written_at``, by default the time of this call.
 
     The index is lazy: write it to a table and read that. A task that is repeated writes
     a bundle of its own, which only the index rows of that attempt name."""
+    date = (written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     _open(folder)[0].create_dir(_open(folder)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +128,7 @@ def write_bundles(records: DataFrame, folder: str) -> DataFrame:
                 bundle = bundle or _Bundle(folder)
                 key = record_id.as_py()
                 record = _record(key, uri.as_py(), payload.as_py().encode(), digest.as_py(),
-                                 refers_to.as_py())
+                                 refers_to.as_py(), date)
                 rows.append((key, bundle.name, *bundle.add(record), len(record)))
                 if bundle.size > _BUNDLE_BYTES:
                     bundle.close()
@@ -161,7 +165,7 @@ def _parse(record: bytes, with_payload: bool) -> tuple:
     response = fields["WARC-Type"] == "response"
     if response and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields.get('WARC-Record-ID')}")
-    plain = lambda name: fields[name][12:-1] if name in fields else None
+    plain = lambda name: (fields[name][1 + len(_ID):-1] if fields.get(name, "").startswith(f"<{_ID}") else None)
     return (plain("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], digest,
             size, plain("WARC-Refers-To"), payload if response and with_payload else None)
 

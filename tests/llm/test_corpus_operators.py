@@ -159,6 +159,39 @@ def test_warc_round_trip(spark):
             assert (r.record_type, r.target_uri, bytes(r.payload)) == ("response", url, (html or "").encode())
 
 
+def test_every_warc_record_has_a_date_and_an_id_of_its_own(spark):
+    import glob
+    from datetime import datetime, timezone
+
+    import zstandard
+    folder = new_run_folder(spark, "warc-test")
+    records = warc.mark_revisits(spark.createDataFrame(
+        [(1, "u", "a"), (None, "u", "b"), (None, None, None)], "page_id long, url string, html string"))
+    written = datetime(2026, 10, 1, 8, 30, tzinfo=timezone.utc)
+    warc.write_bundles(records, f"{folder}/b", written).write.parquet(f"{folder}/i")
+    text = b""
+    for path in glob.glob(f"{folder.removeprefix('file:')}/b/*.warc.zst"):
+        with open(path, "rb") as file:
+            text += zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read()
+    assert text.count(b"WARC/1.1\r\n") == text.count(b"WARC-Date: 2026-10-01T08:30:00Z\r\n") == 3
+    assert len(set(re.findall(rb"WARC-Record-ID: (<urn:[^>]+>)\r\n", text))) == 3
+
+
+def test_columns_with_any_name_pass_through(spark):
+    names = ["_rank", "_a", "_b", "_block", "rank", "own", "block", "row", "a.b", "key", "n"]
+    texts = ["one two three four five six " * 3, "seven eight nine ten eleven", None]
+    rows = [(i, t, *names) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    benchmark = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    left = decontamination.without_contained_items(docs, benchmark)
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+    packed = packing.pack(docs.withColumn("length", F.col("doc_id") + 1), capacity=4)
+    assert packed.columns == [*docs.columns, "length", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:len(rows[0])] for r in packed.collect()) == rows
+
+
 def test_fingerprints_follow_similarity(spark, corpus):
     texts = [t or "" for _, t in corpus]
     prints = fingerprints.fingerprints(pa.array(texts))
@@ -249,6 +282,26 @@ def test_personal_data(spark):
     assert safe[2] is None and safe[4] == "1" * 20000 + "." * 50
 
 
+def test_sequence_kernel_equals_direct_enumeration():
+    words = [b"idiot", b"i1d2iot", b"banana", b"ananas", b"abc", b"zzzz", b"ab"]
+    symbols = toxicity._matrix(words)
+
+    def direct(a, b):
+        spans = lambda w: [(bytes(w[i] for i in at), at[-1] - at[0] + 1)
+                           for at in combinations(range(len(w)), toxicity.SEQUENCE)]
+        return sum(toxicity.DECAY ** (m + n) for x, m in spans(a) for y, n in spans(b) if x == y)
+
+    expected = [[direct(a, b) for b in words] for a in words]
+    assert np.allclose(toxicity.sequence_kernel(symbols[:, None], symbols[None]), expected, rtol=1e-4)
+
+
+def test_mapped_similarities_give_back_the_landmarks_own():
+    marks = [b"idiot", b"moron", b"stupid", b"trash"]
+    near = toxicity.similarity(marks, marks)
+    mapped = near @ toxicity.landmark_map(marks)
+    assert np.allclose(mapped @ mapped.T, (near + near.T) / 2, atol=0.02)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Mild made-up insults stand for toxic language."""
     rng = random.Random(2)
