@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from bidscope.plans import (dictionary, geo, identity, model, profiles, quality, raw, reports,
-                            streams)
+from bidscope.plans import (audiences, behaviour, dictionary, geo, identity, model, profiles, quality,
+                            raw, reports, streams)
 
 JOBS = {
     "region_kpis": reports.region_kpis,
@@ -70,6 +70,19 @@ JOBS = {
     "arrival_delay_profile": quality.arrival_delay_profile,
     "session_funnel": quality.session_funnel,
     "duplicate_event_rows": quality.duplicate_event_rows,
+    "kpi_cube": reports.kpi_cube,
+    "bid_win_curve": reports.bid_win_curve,
+    "app_request_funnel_first_match": raw.app_request_funnel_first_match,
+    "ingest_round_trip_counts": raw.ingest_round_trip_counts,
+    "click_attribution": behaviour.click_attribution,
+    "user_visits": behaviour.user_visits,
+    "click_bursts": behaviour.click_bursts,
+    "advertiser_reach_frequency": behaviour.advertiser_reach_frequency,
+    "channel_credits": behaviour.channel_credits,
+    "lookalike_users": audiences.lookalike_users,
+    "audience_overlap": audiences.audience_overlap,
+    "nearest_districts": geo.nearest_districts,
+    "stream_click_matches": streams.stream_click_matches,
     "stream_region_kpis": streams.stream_region_kpis,
     "stream_app_dictionary_updates": streams.stream_app_dictionary_updates,
     "stream_user_tag_profiles": streams.stream_user_tag_profiles,

@@ -7,10 +7,14 @@ stored replies into a coordinate -> business district table that events join to.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import non_empty
+from bidscope.session import new_run_folder
 
 GEOCODER_PATH = "/reverse_geocoding/v3/?"
 REPLY_PREFIX = "renderReverse&&renderReverse("
@@ -96,3 +100,63 @@ def coordinates_without_reply(events: DataFrame, replies: DataFrame) -> DataFram
     for the next geocoding fetch."""
     return distinct_coordinates(events).join(
         replies.select("lat", "longitude"), ["lat", "longitude"], "left_anti")
+
+
+EARTH_RADIUS_KM = 6371.0
+#: Distances within which neighbours are looked for, one after the other.
+SEARCH_STEPS_KM = (0.125, 0.5)
+_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
+
+def located(coordinates: DataFrame) -> DataFrame:
+    """The rows whose ``lat`` and ``longitude`` are decimal numbers on the globe, with both
+    as radians and the point (``x, y, z``) in kilometres from the earth's centre."""
+    lat, lon = (F.when(F.col(c).rlike(_DECIMAL), F.col(c).try_cast("double")) for c in ("lat", "longitude"))
+    phi, lam = F.col("phi"), F.col("lam")
+    return (coordinates.withColumn("phi", F.radians(F.when(lat.between(-90, 90), lat)))
+            .withColumn("lam", F.radians(F.when(lon.between(-180, 180), lon)))
+            .where("phi is not null and lam is not null")
+            .withColumns({"x": EARTH_RADIUS_KM * F.cos(phi) * F.cos(lam),
+                          "y": EARTH_RADIUS_KM * F.cos(phi) * F.sin(lam), "z": EARTH_RADIUS_KM * F.sin(phi)}))
+
+
+def nearest_districts(coordinates: DataFrame, districts: DataFrame, within_km: float = 2.0) -> DataFrame:
+    """Gives every distinct coordinate that has no district of its own that of the nearest
+    one in ``districts`` (``lat, longitude, business``), at most ``within_km`` away on the
+    great circle: ``lat, longitude, business, distance_km``, the last two null if there is
+    none. At equal distance (to a micrometre) the smaller texts win. Coordinates that are
+    no decimal numbers on the globe are left out on both sides.
+
+    Space is cut into cubes as wide as the search distance, so a neighbour lies in the same
+    cube or one next to it, also at the poles and the date line. Short distances are tried
+    first, so in a dense city only few points are compared with each other."""
+    spark = coordinates.sparkSession
+    run = new_run_folder(spark, "nearest-districts")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    with_business = districts.where(non_empty("business"))
+    known = saved(located(with_business.select("lat", "longitude", "business")), "known")
+    left = saved(located(coordinates.select("lat", "longitude").distinct().join(
+        with_business.select("lat", "longitude"), ["lat", "longitude"], "left_anti")), "wanted")
+    wanted, found = left, []
+    for step in [s for s in SEARCH_STEPS_KM if s < within_km] + [within_km]:
+        cube = [F.floor(F.col(c) / step) for c in "xyz"]
+        around = F.array(*(F.struct(*((c + d).alias(n) for c, d, n in zip(cube, shift, ("i", "j", "k"))))
+                           for shift in product((-1, 0, 1), repeat=3)))
+        there = known.select(F.struct(*(c.alias(n) for c, n in zip(cube, ("i", "j", "k")))).alias("cube"),
+                             F.col("phi").alias("phi2"), F.col("lam").alias("lam2"),
+                             F.struct("lat", "longitude", "business").alias("there"))
+        half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+        arc = half("phi", "phi2") + F.cos("phi") * F.cos("phi2") * half("lam", "lam2")
+        distance = F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(arc, F.lit(1.0)))), 9)
+        near = (left.select("lat", "longitude", "phi", "lam", F.explode(around).alias("cube")).join(there, "cube")
+                .withColumn("distance_km", distance).where(F.col("distance_km") <= within_km if step == within_km
+                                                           else F.col("distance_km") < step)
+                .groupBy("lat", "longitude").agg(F.min(F.struct("distance_km", "there")).alias("nearest")))
+        found.append(saved(near.select("lat", "longitude", "nearest.there.business", "nearest.distance_km"),
+                           f"found-{len(found)}"))
+        left = left.join(found[-1], ["lat", "longitude"], "left_anti")
+    return wanted.select("lat", "longitude").join(reduce(DataFrame.union, found), ["lat", "longitude"], "left")

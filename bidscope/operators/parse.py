@@ -65,10 +65,11 @@ def typed_fields(raw: DataFrame, names: list[str], line: str = "line") -> DataFr
         *[_typed(nth_field(F.col(line), position_of(n)), types[n]).alias(n) for n in names])
 
 
-def parse_ad_log(raw: DataFrame, line: str = "line") -> DataFrame:
-    """The typed 85-column ad log from raw lines: one split per line, one projection."""
+def parse_ad_log(raw: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed 85-column ad log from raw lines: one split per line, one projection.
+    Columns of ``raw`` named in ``keep`` come first."""
     return split_valid_lines(raw, line).select(
-        *[_typed(field(i), kind).alias(n) for i, (n, kind) in enumerate(AD_LOG_FIELDS)])
+        *keep, *[_typed(field(i), kind).alias(n) for i, (n, kind) in enumerate(AD_LOG_FIELDS)])
 
 
 def raw_regions(raw: DataFrame, line: str = "line") -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidscope.functions.measures import is_win, measure_aggregates, measure_tests, PRICE_SCALE
+from bidscope.functions.measures import (MEASURES, PRICE_SCALE, is_bid, is_win, measure_aggregates,
+                                         measure_tests)
 from bidscope.functions.text import blank_to_empty
+from bidscope.functions.time import event_day
 
 REGION = ["provincename", "cityname"]
 
@@ -32,6 +34,45 @@ def region_kpis(df: DataFrame, rules: str = "standard") -> DataFrame:
     return kpis(df, text_keys(REGION), rules)
 
 
+def kpi_cube(df: DataFrame) -> DataFrame:
+    """The eleven measures in 12 groupings: by day or over all days, by channel or over all
+    channels, and by city, by province or over all regions.
+
+    A column that a grouping sums over is null and its flag (``all_days`` and so on) is true,
+    which tells a subtotal from a group whose key is null. Events are aggregated once, to
+    the finest groups; the subtotals are sums of those."""
+    day, (province, city), channel = "day", REGION, "adplatformproviderid"
+    keys = {day: "all_days", province: "all_provinces", city: "all_cities", channel: "all_channels"}
+    finest = kpis(df, [event_day().alias(day), *text_keys(REGION), channel])
+    groupings = [[*d, *r, *c] for d in ([day], []) for r in (REGION, [province], []) for c in ([channel], [])]
+    return (finest.groupingSets([[F.col(k) for k in g] for g in groupings], *keys)
+            .agg(*((F.grouping(k) == 1).alias(flag) for k, flag in keys.items()),
+                 *(F.sum(m).alias(m) for m in MEASURES)))
+
+
+def bid_win_curve(df: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate, per channel, that the price to beat is at most ``price``,
+    for every price at which a bid was won: ``adplatformproviderid, price, won, at_risk,
+    win_probability``.
+
+    A lost bid tells only that the price to beat was higher than it. Such bids count in
+    ``at_risk``, the bids that reached the price, up to their own price. Bids are first
+    counted by price, so the running totals see one row per price of a channel."""
+    level = F.when(F.col("iswin") == 1, F.col("winprice")).otherwise(F.col("bidprice"))
+    levels = (df.where(is_bid()).select("adplatformproviderid", level.alias("price"), (F.col("iswin") == 1).alias("won"))
+              .where((F.col("price") > 0) & ~F.isnan("price")).groupBy("adplatformproviderid", "price")
+              .agg(F.count_if("won").alias("won"), F.count(F.lit(1)).alias("bids")))
+    channel = Window.partitionBy("adplatformproviderid")
+    from_here = channel.orderBy(F.desc("price"))
+    lasting = F.col("at_risk") - F.col("won")
+    # A product of shares is the exponential of a sum; from a share of 0 on, all win.
+    survival = F.exp(F.sum(F.when(lasting > 0, F.log(lasting / F.col("at_risk")))).over(channel.orderBy("price")))
+    certain = F.max(lasting == 0).over(channel.orderBy("price"))
+    return (levels.withColumn("at_risk", F.sum("bids").over(from_here)).where("won > 0")
+            .select("adplatformproviderid", "price", "won", "at_risk",
+                    F.round(F.when(certain, 1.0).otherwise(1 - survival), 12).alias("win_probability")))
+
+
 def request_funnel(df: DataFrame, keys: list[Column | str], rules: str = "standard") -> DataFrame:
     """Raw, valid and ad requests per group."""
     return df.groupBy(*keys).agg(*measure_aggregates(

@@ -41,6 +41,23 @@ GROUP BY 1, 2
 """
 
 
+NEAREST_DISTRICTS_SQL = rf"""
+WITH d AS ({BUSINESS_DISTRICTS_SQL}),
+c AS (SELECT DISTINCT lat, longitude FROM ad_events
+      WHERE (lat, longitude) NOT IN (SELECT (lat, longitude) FROM d WHERE business <> '')),
+valid AS (SELECT *, radians(CAST(lat AS DOUBLE)) AS a, radians(CAST(longitude AS DOUBLE)) AS o FROM (
+      SELECT lat, longitude, NULL AS business FROM c UNION ALL SELECT * FROM d WHERE business <> '')
+    WHERE regexp_full_match(lat, '-?(\d+(\.\d*)?|\.\d+)') AND regexp_full_match(longitude, '-?(\d+(\.\d*)?|\.\d+)')
+      AND abs(TRY_CAST(lat AS DOUBLE)) <= 90 AND abs(TRY_CAST(longitude AS DOUBLE)) <= 180),
+m AS (SELECT w.lat, w.longitude, k.business, k.lat AS klat, k.longitude AS klon, round(2 * 6371 * asin(sqrt(
+        pow(sin((w.a - k.a) / 2), 2) + cos(w.a) * cos(k.a) * pow(sin((w.o - k.o) / 2), 2))), 9) AS km
+      FROM valid w JOIN valid k ON w.business IS NULL AND k.business IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY lat, longitude ORDER BY km, klat, klon) AS pick FROM m WHERE km <= 2)
+SELECT w.lat, w.longitude, n.business, n.km AS distance_km
+FROM valid w LEFT JOIN n ON n.lat = w.lat AND n.longitude = w.longitude AND n.pick = 1 WHERE w.business IS NULL
+"""
+
+
 def _credentials(spark: SparkSession) -> tuple[str, str]:
     key = spark.conf.get("spark.bidscope.geocoder.key", None) or PLACEHOLDER_KEY
     secret = spark.conf.get("spark.bidscope.geocoder.secret", None) or PLACEHOLDER_SECRET
@@ -62,6 +79,12 @@ def coordinates_without_reply(spark: SparkSession, folder: str) -> DataFrame:
                                        inputs.replies(spark, folder))
 
 
+def nearest_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Gives logged coordinates without a business district that of the nearest known one,
+    to save requests to the map service."""
+    return G.nearest_districts(inputs.events(spark, folder), inputs.districts(spark, folder))
+
+
 def district_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """All eleven measures per business district. Events without a stored reply or
     with an empty district group under ``""``.

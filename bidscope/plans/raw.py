@@ -10,8 +10,10 @@ from bidscope.operators import lookups as L
 from bidscope.operators import parse as P
 from bidscope.operators import reports as R
 from bidscope.plans import inputs
+from bidscope.schema import FIELD_COUNT
+from bidscope.session import new_run_folder
 from bidscope.sources import writers
-from bidscope.sources.readers import read_raw_log
+from bidscope.sources.readers import read_raw_log, read_table
 
 # DuckDB text: a line's fields split at every comma, for lines with 85 fields or more.
 VALID_FIELDS_SQL = """
@@ -51,6 +53,21 @@ SELECT CASE WHEN e.appname <> '' THEN e.appname
 FROM e LEFT JOIN app_directory d ON e.appid = d.appid GROUP BY 1
 """
 
+APP_REQUEST_FUNNEL_FIRST_MATCH_SQL = f"""
+WITH v AS ({VALID_FIELDS_SQL})
+SELECT f[15] AS appname, CAST(count_if({_INT_SQL.format(x='f[9]')} = 1
+         AND {_INT_SQL.format(x='f[36]')} >= 1) AS BIGINT) AS raw_requests,
+       CAST(0 AS BIGINT) AS valid_requests, CAST(0 AS BIGINT) AS ad_requests
+FROM v WHERE f[14] <> '' GROUP BY 1
+"""
+
+INGEST_ROUND_TRIP_SQL = """
+WITH l AS (SELECT file_name, len(string_split(line, ',')) >= 85 AS good FROM raw_file_lines)
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines_read, CAST(count_if(good) AS BIGINT) AS kept,
+       CAST(count_if(NOT good) AS BIGINT) AS rejected, CAST(count_if(good) AS BIGINT) AS rows_written
+FROM l GROUP BY 1
+"""
+
 RAW_CITY_COUNTS_SQL = f"""
 WITH v AS ({VALID_FIELDS_SQL})
 SELECT f[25] AS provincename, f[26] AS cityname, CAST(count(*) AS BIGINT) AS ct
@@ -90,6 +107,33 @@ def app_request_funnel_from_store(spark: SparkSession, folder: str) -> DataFrame
                                    inputs.directory(spark, folder))
 
 
+def app_request_funnel_first_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Request funnel per app name as logged, under the first-match rules, to compare with
+    figures reported that way. Names are not looked up: empty ones form one group."""
+    return R.request_funnel(_raw_funnel_fields(spark, folder).where("appid != ''"), ["appname"],
+                            rules="first_match")
+
+
+def ingest_round_trip(lines: DataFrame, out: str) -> DataFrame:
+    """Writes the kept ``lines`` (``file_name, line``) as the typed log to the new folder
+    ``out`` and reconciles it with them, file by file: lines read, kept and rejected, and
+    the rows found in the written log. In a sound run all kept lines were written."""
+    P.parse_ad_log(lines, keep=("file_name",)).write.mode("errorifexists").parquet(out)
+    kept = P.comma_count(F.col("line")) >= FIELD_COUNT - 1
+    read = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(kept).alias("kept"), F.count_if(~kept).alias("rejected"))
+    written = (lines.sparkSession.read.parquet(out).groupBy("file_name")
+               .agg(F.count(F.lit(1)).alias("rows_written")))
+    return (read.join(written, "file_name", "left")
+            .withColumn("rows_written", F.coalesce("rows_written", F.lit(0).cast("long"))))
+
+
+def ingest_round_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingests the delivered log files and reconciles each with what was written."""
+    return ingest_round_trip(read_table(spark, folder, "raw_file_lines"),
+                             new_run_folder(spark, "ingest") + "/ad_log")
+
+
 def raw_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept raw lines per province and city (fields 24 and 25), without typing."""
     regions = P.raw_regions(_raw(spark, folder))

@@ -37,6 +37,31 @@ SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cit
 FROM ad_events GROUP BY 1, 2
 """
 
+KPI_CUBE_SQL = f"""
+WITH e AS (SELECT * REPLACE (coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname),
+  CAST(CASE WHEN regexp_full_match(requestdate, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+       THEN TRY_CAST(requestdate AS TIMESTAMP) END AS DATE) AS day FROM ad_events)
+SELECT day, provincename, cityname, adplatformproviderid,
+  grouping(day) = 1 AS all_days, grouping(provincename) = 1 AS all_provinces,
+  grouping(cityname) = 1 AS all_cities, grouping(adplatformproviderid) = 1 AS all_channels,
+{MEASURES_SQL}
+FROM e GROUP BY GROUPING SETS ((), (day)),
+  GROUPING SETS ((), (provincename), (provincename, cityname)), GROUPING SETS ((), (adplatformproviderid))
+"""
+
+BID_WIN_CURVE_SQL = """
+WITH b AS (SELECT adplatformproviderid AS ch, coalesce(iswin = 1, false) AS w,
+             CASE WHEN iswin = 1 THEN winprice ELSE bidprice END AS p
+           FROM ad_events WHERE adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1
+             AND isbid = 1 AND adorderid <> 0),
+l AS (SELECT * FROM b WHERE p > 0 AND NOT isnan(p)),
+r AS (SELECT ch, p, count_if(w) AS won, (SELECT count(*) FROM l x WHERE x.ch = l.ch AND x.p >= l.p) AS at_risk
+      FROM l GROUP BY ch, p)
+SELECT ch AS adplatformproviderid, p AS price, CAST(won AS BIGINT) AS won, CAST(at_risk AS BIGINT) AS at_risk,
+  round(1 - product(1 - won / at_risk) OVER (PARTITION BY ch ORDER BY p), 12) AS win_probability
+FROM r WHERE won > 0
+"""
+
 REGION_KPIS_FIRST_MATCH_SQL = """
 WITH t AS (
   SELECT *,
@@ -149,6 +174,16 @@ def region_kpis_first_match(spark: SparkSession, folder: str) -> DataFrame:
     return R.region_kpis(_events(spark, folder), rules="first_match")
 
 
+def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures by day, region and channel with every subtotal, for a dashboard."""
+    return R.kpi_cube(_events(spark, folder))
+
+
+def bid_win_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel, how likely a bid of a given price wins, to set bid prices."""
+    return R.bid_win_curve(_events(spark, folder))
+
+
 def province_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return R.kpis(_events(spark, folder), R.text_keys(["provincename"]))
 

@@ -15,6 +15,16 @@ from bidscope.session import new_run_folder
 from bidscope.streaming import jobs
 
 
+CLICK_MATCHES_SQL = r"""
+WITH e AS (SELECT *, CASE WHEN regexp_full_match(requestdate, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                          THEN TRY_CAST(requestdate AS TIMESTAMP) END AS t FROM served_ads WHERE iseffective = 1)
+SELECT c.event_no AS click_no, i.event_no AS impression_no, date_diff('second', i.t, c.t) AS delay_seconds
+FROM e c LEFT JOIN e i ON i.requestmode = 2 AND i.sessionid = c.sessionid
+  AND i.t BETWEEN c.t - INTERVAL 10 MINUTE AND c.t
+WHERE c.requestmode = 3
+"""
+
+
 def _table_glob(folder: str, table: str) -> str:
     # A glob, because the file stream source expects a folder or a pattern.
     name = table + ".parquet"
@@ -59,3 +69,10 @@ def stream_hourly_kpis_watermarked(spark: SparkSession, folder: str,
     jobs.run_hourly_kpis_stream(spark, _table_glob(folder, "ad_events"), f"{run}/out",
                                 f"{run}/checkpoint", lateness)
     return spark.read.parquet(f"{run}/out")
+
+
+def stream_click_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and the impressions they came from, matched while both stream in."""
+    run = new_run_folder(spark, "click-stream")
+    jobs.run_click_matches_stream(spark, _table_glob(folder, "served_ads"), f"{run}/out", f"{run}/checkpoint")
+    return jobs.read_click_matches(spark, f"{run}/out")

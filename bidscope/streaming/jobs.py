@@ -11,6 +11,8 @@
 * ``stream_hourly_kpis_watermarked``: hourly measures by event time; an hour is
   emitted once the watermark (latest event time minus the lateness bound) passes its
   end, and rows older than the watermark are dropped.
+* ``stream_click_matches``: impressions and clicks are joined as two streams within a time
+  bound, after which their state is dropped.
 """
 
 from __future__ import annotations
@@ -169,3 +171,47 @@ def run_hourly_kpis_stream(spark: SparkSession, source: str, out: str, checkpoin
               .select("hour", *MEASURES))
     return _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out),
                 checkpoint, trigger)
+
+
+#: A click comes at most this long after its impression.
+CLICK_WINDOW = "10 minutes"
+#: How far event times may be out of order before rows miss their match.
+CLICK_LATENESS = "8 days"
+
+
+def run_click_matches_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                             lateness: str = CLICK_LATENESS, files_per_batch: int | None = None) -> None:
+    """Matches the effective clicks of ``source`` (a folder or glob of Parquet files with
+    ``event_no, sessionid, requestmode, iseffective, requestdate``) to the effective
+    impressions of the same session up to ``CLICK_WINDOW`` before them.
+
+    Processes every file not seen before and returns. Both sides wait in the state store
+    until the latest event time is ``lateness`` and the window past them, and are then let
+    go. Matches and clicks are appended to ``out``; Spark's file sink lists each batch once,
+    so a restart from ``checkpoint`` neither loses nor repeats rows."""
+    schema = "event_no long, sessionid string, requestmode int, iseffective int, requestdate string"
+
+    def rows(mode: int, name: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return (reader.parquet(source).where((F.col("requestmode") == mode) & (F.col("iseffective") == 1))
+                .select(F.col("event_no").alias(f"{name}_no"), F.col("sessionid").alias(f"{name}_session"),
+                        event_instant().alias(f"{name}_at")))
+
+    clicks, shown = rows(3, "click"), rows(2, "impression")
+    matches = (clicks.where("click_at is not null").withWatermark("click_at", lateness)
+               .join(shown.where("impression_at is not null").withWatermark("impression_at", lateness), F.expr(
+                   f"click_session = impression_session and impression_at <= click_at "
+                   f"and impression_at >= click_at - interval {CLICK_WINDOW}"))
+               .select("click_no", "impression_no",
+                       (F.unix_timestamp("click_at") - F.unix_timestamp("impression_at")).alias("delay_seconds")))
+    for name, stream in (("matches", matches), ("clicks", clicks.select("click_no"))):
+        _run(stream.writeStream.format("parquet").option("path", f"{out}/{name}"), f"{checkpoint}/{name}")
+
+
+def read_click_matches(spark: SparkSession, out: str) -> DataFrame:
+    """All matches so far, and the clicks without one with nulls: ``click_no, impression_no,
+    delay_seconds``."""
+    matches = spark.read.schema("click_no long, impression_no long, delay_seconds long").parquet(f"{out}/matches")
+    return spark.read.schema("click_no long").parquet(f"{out}/clicks").join(matches, "click_no", "left")

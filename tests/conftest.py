@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["ad_events", "raw_log_lines", "app_mapping_lines", "app_directory",
-          "stop_word_lines", "geo_replies"]
+          "stop_word_lines", "geo_replies", "raw_file_lines", "served_ads"]
 
 
 def data_root() -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import dictionary, geo, identity, profiles, quality, raw, reports
+from bidscope.plans import (audiences, behaviour, dictionary, geo, identity, profiles, quality, raw,
+                            reports, streams)
 from tests.conftest import duck_rows, normalize, rows_of, sort_key
 
 CASES = {
@@ -66,6 +67,18 @@ CASES = {
     "arrival_delay_profile": (quality.arrival_delay_profile, quality.ARRIVAL_DELAY_PROFILE_SQL),
     "session_funnel": (quality.session_funnel, quality.SESSION_FUNNEL_SQL),
     "duplicate_event_rows": (quality.duplicate_event_rows, quality.DUPLICATE_EVENT_ROWS_SQL),
+    "kpi_cube": (reports.kpi_cube, reports.KPI_CUBE_SQL),
+    "bid_win_curve": (reports.bid_win_curve, reports.BID_WIN_CURVE_SQL),
+    "app_request_funnel_first_match": (raw.app_request_funnel_first_match,
+                                       raw.APP_REQUEST_FUNNEL_FIRST_MATCH_SQL),
+    "ingest_round_trip_counts": (raw.ingest_round_trip_counts, raw.INGEST_ROUND_TRIP_SQL),
+    "click_attribution": (behaviour.click_attribution, behaviour.CLICK_ATTRIBUTION_SQL),
+    "user_visits": (behaviour.user_visits, behaviour.USER_VISITS_SQL),
+    "click_bursts": (behaviour.click_bursts, behaviour.CLICK_BURSTS_SQL),
+    "reach_frequency": (behaviour.advertiser_reach_frequency, behaviour.REACH_FREQUENCY_SQL),
+    "lookalike_users": (audiences.lookalike_users, audiences.LOOKALIKE_USERS_SQL),
+    "nearest_districts": (geo.nearest_districts, geo.NEAREST_DISTRICTS_SQL),
+    "stream_click_matches": (streams.stream_click_matches, streams.CLICK_MATCHES_SQL),
 }
 
 ORDERED = {"city_counts", "province_counts"}
