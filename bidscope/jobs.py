@@ -81,6 +81,7 @@ JOBS = {
     "channel_credits": behaviour.channel_credits,
     "lookalike_users": audiences.lookalike_users,
     "audience_overlap": audiences.audience_overlap,
+    "user_segments": audiences.user_segments,
     "nearest_districts": geo.nearest_districts,
     "stream_click_matches": streams.stream_click_matches,
     "stream_region_kpis": streams.stream_region_kpis,

@@ -1,9 +1,13 @@
-"""Audiences: users who resemble those who clicked, and how many users two tags share."""
+"""Audiences: users who resemble those who clicked, how many users two tags share, and
+segments of users with similar profiles."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bidscope.functions.measures import measure_tests
 from bidscope.operators.identity import identified_events
@@ -71,3 +75,36 @@ def audience_overlap(summaries: DataFrame, pairs: list[tuple[str, str]]) -> Data
                  "only_a": only("a", "b"), "only_b": only("b", "a")}
     return both.select("tag_a", "tag_b", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"{name}_estimate")
                                            for name, c in estimates.items()))
+
+
+#: Places of a segment's centre; tags are dealt to them by a hash.
+SEGMENT_PLACES = 1 << 18
+
+
+def profile_vectors(profiles: DataFrame, folder: str) -> DataFrame:
+    """``user_key`` and ``features``: each user's profile as a sparse vector of length one,
+    ready for Spark's machine learning. Written to the new ``folder``, because Spark reads
+    vectors from Parquet but has no function that makes sparse ones."""
+    spark = profiles.sparkSession
+    place = F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_PLACES)).cast("int")
+    placed = profiles.groupBy("user_key", place.alias("place")).agg(F.sum("weight").cast("double").alias("weight"))
+    entries = F.array_sort(F.collect_list(F.struct("place", "weight")))
+    length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda s, e: s + e["weight"] * e["weight"]))
+    (placed.groupBy("user_key").agg(entries.alias("entries")).select("user_key", F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(SEGMENT_PLACES).alias("size"),
+        F.transform("entries", lambda e: e["place"]).alias("indices"),
+        F.transform("entries", lambda e: e["weight"] / length).alias("values")).alias("features"))
+     .write.mode("errorifexists").parquet(folder))
+    return spark.read.schema(StructType([StructField("user_key", StringType()),
+                                         StructField("features", VectorUDT())])).parquet(folder)
+
+
+def segment_users(vectors: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+    """Users (``profile_vectors``) grouped by k-means into ``segments`` segments with similar
+    profiles: ``user_key, segment``. With fewer different profiles than segments there are
+    as many segments as profiles; without users there are none."""
+    if vectors.isEmpty():
+        return vectors.select("user_key", F.lit(None).cast("int").alias("segment"))
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, featuresCol="features",
+                   predictionCol="segment").fit(vectors)
+    return model.transform(vectors).select("user_key", "segment")

@@ -43,3 +43,9 @@ def audience_overlap(spark: SparkSession, folder: str,
     run = new_run_folder(spark, "audiences")
     A.tag_summaries(user_tag_profiles(spark, folder)).write.parquet(f"{run}/summaries")
     return A.audience_overlap(spark.read.parquet(f"{run}/summaries"), pairs or DEFAULT_PAIRS)
+
+
+def user_segments(spark: SparkSession, folder: str, segments: int = 8) -> DataFrame:
+    """Users in segments with similar tag profiles, to plan campaigns without picking tags."""
+    run = new_run_folder(spark, "segments")
+    return A.segment_users(A.profile_vectors(user_tag_profiles(spark, folder), f"{run}/vectors"), segments)

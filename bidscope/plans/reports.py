@@ -271,12 +271,14 @@ def approx_win_price_quantiles(spark: SparkSession, folder: str,
 
 
 def write_city_counts_json_report(spark: SparkSession, folder: str, out: str) -> None:
-    """Writes the ordered city counts as one JSON-lines file, replacing ``out``."""
+    """Writes the ordered city counts as one JSON-lines file to the new folder
+    ``out``."""
     writers.write_json_report(city_counts(spark, folder), out)
 
 
 def write_province_counts_json_report(spark: SparkSession, folder: str, out: str) -> None:
-    """Writes the ordered province counts as one JSON-lines file, replacing ``out``."""
+    """Writes the ordered province counts as one JSON-lines file to the new folder
+    ``out``."""
     writers.write_json_report(province_counts(spark, folder), out)
 
 

@@ -152,3 +152,15 @@ def test_click_matches_survive_restarts(spark):
         jobs.run_click_matches_stream(spark, f"{folder}/in", f"{folder}/out", f"{folder}/checkpoint")
     got = Counter(map(tuple, jobs.read_click_matches(spark, f"{folder}/out").collect()))
     assert got == dict.fromkeys([(3, 1, 600), (3, 6, 300), (5, 6, 301), (2, 4, 600), (7, None, None)], 1)
+
+
+def test_segments_separate_users_with_different_tags(spark):
+    rows = [(f"{kind}{i}", f"{kind}-{t}", 1 + i % 3) for kind in "abc" for i in range(20) for t in range(4)]
+    profiles = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    folder = new_run_folder(spark, "segments-test")
+    vectors = A.profile_vectors(profiles, f"{folder}/a")
+    assert all(r.features.norm(2) == pytest.approx(1) for r in vectors.collect())
+    got = {r.user_key: r.segment for r in A.segment_users(vectors, 3).collect()}
+    assert len(got) == 60 and set(got.values()) == {0, 1, 2}
+    assert all(len({s for u, s in got.items() if u[0] == kind}) == 1 for kind in "abc")
+    assert A.segment_users(A.profile_vectors(profiles.limit(0), f"{folder}/b")).count() == 0

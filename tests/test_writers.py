@@ -9,7 +9,7 @@ import os
 import pytest
 
 from bidscope.operators import reports as R
-from bidscope.plans import raw, reports
+from bidscope.plans import raw, reports, written
 from bidscope.sources import writers
 
 
@@ -98,3 +98,12 @@ def test_region_kpis_replace_a_database_table(spark, small):
     back = spark.read.jdbc(url, "REGION_KPIS", properties=props)
     assert back.count() == reports.region_kpis(spark, small).count()
     assert {c.lower() for c in back.columns} >= {"provincename", "cityname", "spend", "cost"}
+
+
+@pytest.mark.parametrize("job, plain", [
+    (written.city_counts_report, reports.city_counts), (written.province_counts_report, reports.province_counts),
+    (written.hashed_city_counts, raw.raw_city_counts), (written.city_counts_per_province, raw.raw_city_counts)])
+def test_written_reports_read_back_whole(spark, odd, job, plain):
+    got, expected = job(spark, odd), plain(spark, odd)
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
