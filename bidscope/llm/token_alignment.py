@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,14 @@ class TokenizerPair:
         return self.encode(words[:half]) + self.encode(words[half:])
 
 
+@lru_cache(maxsize=1)
+def _loaded(byte_level: str, pieces: str) -> tuple[TokenizerPair, list[str]]:
+    """The tokenizers and each id as text with the mark behind it, once per Python worker."""
+    pair = TokenizerPair(byte_level, pieces)
+    ids = max(len(pair.bytes_a), len(pair.bytes_b))
+    return pair, [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
+
+
 def interval_groups(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The group, from 0, of each interval: those that overlap, directly or through others,
     share one."""
@@ -241,8 +250,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        pair = TokenizerPair(byte_level, pieces)
-        labels = [f"{i}{mark}" for i in range(max(len(pair.bytes_a), len(pair.bytes_b))) for mark in ",|;"]
+        pair, labels = _loaded(byte_level, pieces)
         task, slice_ = TaskContext.get().partitionId(), 0
         for batch in batches:
             for low, high in slices(batch.column(1), _SLICE_BYTES):
