@@ -17,7 +17,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,14 +93,6 @@ class TokenizerPair:
         return self.encode(words[:half]) + self.encode(words[half:])
 
 
-@lru_cache(maxsize=1)
-def _loaded(byte_level: str, pieces: str) -> tuple[TokenizerPair, list[str]]:
-    """The tokenizers and each id as text with the mark behind it, once per Python worker."""
-    pair = TokenizerPair(byte_level, pieces)
-    ids = max(len(pair.bytes_a), len(pair.bytes_b))
-    return pair, [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
-
-
 def interval_groups(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The group, from 0, of each interval: those that overlap, directly or through others,
     share one."""
@@ -128,14 +119,24 @@ class AlignedWords:
         # White space at a word's ends would merge with that of its neighbours.
         alone = {w for w in words if w[-1] == " " or w[0].isspace()}
         together = [w for w in words if w not in alone and _SPACE_MARK not in w]
-        batches = [together[i:i + _WORDS] for i in range(0, len(together), _WORDS)]
-        parts = [part for words in batches + [[w] for w in alone] for part in pair.encode(words)]
-        known = [w for part in parts for w in part[0]]
+        known: list[str] = []
+        self.text: list[str] = []
+        counts, links = [np.zeros((4, 0), np.int64)], [np.zeros(0, np.int64)]
+        for own, encode in ((together, pair.encode), (list(alone), lambda ws: [p for w in ws for p in pair.encode([w])])):
+            for i in range(0, len(own), _WORDS):
+                parts = encode(own[i:i + _WORDS])
+                known += [w for part in parts for w in part[0]]
+                self._add(parts, pair, labels, counts, links)
         self.place = {w: i for i, w in enumerate(known)}
+        self.tokens_a, self.tokens_b, self.groups, self.link_count = np.concatenate(counts, axis=1)
+        self.links = np.concatenate(links)
+
+    def _add(self, parts: list[tuple[list[str], np.ndarray, np.ndarray]], pair: TokenizerPair, labels: list[str],
+             counts: list[np.ndarray], links: list[np.ndarray]) -> None:
         a, b = (np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts)]) for i in (1, 2))
         length_a, length_b = pair.length_a[a], pair.length_b[b]
         end_a, end_b = np.cumsum(length_a), np.cumsum(length_b)
-        end = np.cumsum([1 + len(w.encode()) for w in known], dtype=np.int64)
+        end = np.cumsum([1 + len(w.encode()) for part in parts for w in part[0]], dtype=np.int64)
 
         group = interval_groups(np.concatenate([end_a - length_a, end_b - length_b]),
                                 np.concatenate([end_a, end_b]))
@@ -143,16 +144,15 @@ class AlignedWords:
         groups = int(group.max()) + 1 if len(group) else 0
         count_a, count_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
         word_a, word_b = np.searchsorted(end, end_a), np.searchsorted(end, end_b)
-        per_word = lambda word, weight=None: np.bincount(word, weight, len(known)).astype(np.int64)
-        self.tokens_a, self.tokens_b = per_word(word_a), per_word(word_b)
         last_a = np.flatnonzero(np.diff(group_a, append=groups))
         last_b = np.flatnonzero(np.diff(group_b, append=groups))
-        self.groups = per_word(word_a[last_a])
 
         first_b = np.cumsum(count_b) - count_b
         from_a, to_b = _spread(first_b[group_a], count_b[group_a])
-        self.links = a[from_a] << 32 | b[to_b]
-        self.link_count = per_word(word_a[from_a])
+        links.append(a[from_a] << 32 | b[to_b])
+        per_word = np.array([np.bincount(word, minlength=len(end)) for word in (
+            word_a, word_b, word_a[last_a], word_a[from_a])], np.int64)
+        counts.append(per_word)
 
         # The tokens of each group as text, those of A first.
         mark_a, mark_b = np.full(len(a), _COMMA), np.full(len(b), _COMMA)
@@ -161,8 +161,8 @@ class AlignedWords:
         written[np.arange(len(a)) + first_b[group_a]] = 3 * a + mark_a
         written[np.arange(len(b)) + np.cumsum(count_a)[group_b]] = 3 * b + mark_b
         spelled = list(map(labels.__getitem__, written.tolist()))
-        ends = np.cumsum(self.tokens_a + self.tokens_b).tolist()
-        self.text = ["".join(spelled[i:j]) for i, j in zip([0, *ends], ends)]
+        ends = np.cumsum(per_word[0] + per_word[1]).tolist()
+        self.text += ["".join(spelled[i:j]) for i, j in zip([0, *ends], ends)]
 
 
 @dataclass
@@ -190,8 +190,12 @@ def _numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep_groups: bool) -> dict:
-    """Everything about a slice of the corpus that needs no other slice."""
+def _one_row(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep_groups: bool) -> dict[str, pa.Array]:
+    """Everything about a slice of the corpus that needs no other slice, as columns of one row."""
     number: dict[str, int] = {}
     split = [[number.setdefault(w, len(number)) for w in split_words(t)] if t else [] for t in texts]
     aligned = AlignedWords(list(number), pair, labels)
@@ -209,21 +213,21 @@ def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep
     pairs, links = np.unique(aligned.links, return_inverse=True)
     link_ends = np.cumsum(aligned.link_count)
     # Every document counts once for each pair that any of its words links.
-    doc = np.repeat(np.arange(len(split)), np.diff(word_ends, prepend=0))
-    doc, word = np.divmod(np.unique(doc * max(len(place), 1) + words), max(len(place), 1))
-    own, at = _spread((link_ends - aligned.link_count)[word], aligned.link_count[word])
-    held = np.unique(doc[own] * max(len(pairs), 1) + links[at]) % max(len(pairs), 1)
-    documents = np.bincount(held, minlength=len(pairs))
+    documents, first_link = np.zeros(len(pairs), np.int64), link_ends - aligned.link_count
+    for own in split:
+        word = np.unique(np.array(own, np.int64))
+        _, at = _spread(first_link[word], aligned.link_count[word])
+        documents[np.unique(links[at])] += 1
     # Pairs that only rejected texts hold are left out; no document refers to them.
     used = documents > 0
     links = np.maximum(np.cumsum(used) - 1, 0)[links] if len(links) else links
-    return {"counts": np.column_stack(totals).tolist(),
-            "digests": [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text],
-            "groups": text if keep_groups else [None] * len(text),
-            "word_ends": _bytes(word_ends), "words": _bytes(words),
-            "link_ends": _bytes(link_ends), "links": _bytes(links),
-            "pairs": [{"pair": p, "documents": n} for p, n in
-                      zip(pairs[used].tolist(), documents[used].tolist())]}
+    return {"counts": _one_row(pa.array(np.column_stack(totals).tolist(), pa.list_(pa.int64()))),
+            "digests": _one_row(pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text], pa.string())),
+            "groups": _one_row(pa.array(text if keep_groups else [None] * len(text), pa.string())),
+            **{name: pa.array([_bytes(numbers)], pa.binary()) for name, numbers in (
+                ("word_ends", word_ends), ("words", words), ("link_ends", link_ends), ("links", links))},
+            "pairs": _one_row(pa.StructArray.from_arrays(
+                [pa.array(pairs[used], pa.int64()), pa.array(documents[used])], ["pair", "documents"]))}
 
 
 def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups: bool = False,
@@ -250,19 +254,17 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        pair, labels = _loaded(byte_level, pieces)
+        pair = TokenizerPair(byte_level, pieces)
+        labels = [f"{i}{mark}" for i in range(max(len(pair.bytes_a), len(pair.bytes_b))) for mark in ",|;"]
         task, slice_ = TaskContext.get().partitionId(), 0
         for batch in batches:
             for low, high in slices(batch.column(1), _SLICE_BYTES):
                 part = batch.slice(low, high - low)
-                row = _align(part.column(1).to_pylist(), pair, labels, keep_groups)
-                row |= {"chunk": f"{task}-{slice_}", "ids": part.column(0).to_pylist()}
+                row = {"chunk": pa.array([f"{task}-{slice_}"]), "ids": _one_row(part.column(0))}
+                row |= _align(part.column(1).to_pylist(), pair, labels, keep_groups)
                 slice_ += 1
-                yield pa.RecordBatch.from_pylist([row], schema=layout)
+                yield pa.RecordBatch.from_pydict(row)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-    layout = to_arrow_schema(StructType.fromDDL(_CHUNK.format(id=kind)))
     docs.select(id_col, text_col).mapInArrow(align, _CHUNK.format(id=kind)).write.parquet(folder)
     chunks = spark.read.parquet(folder)
 
