@@ -34,10 +34,11 @@ _LINE_SCHEMA = "line_no bigint, line string"
 
 
 def _events_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ad_log_schema())
+    """Ad-log files as they arrive. Those of older writers have their longitude in ``long``."""
+    reader = spark.readStream.schema(ad_log_schema().add("long", "string"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(source).withColumn("longitude", F.coalesce("longitude", "long")).drop("long")
 
 
 def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:

@@ -66,6 +66,17 @@ def test_profile_stream_resume(spark, small, scratch):
     assert _same(jobs.read_user_tag_profiles(spark, out), expected)
 
 
+def test_profile_stream_knows_both_names_of_the_longitude(spark, small, scratch):
+    events = inputs.events(spark, small)
+    half = F.crc32("sessionid") % 2 == 0
+    events.where(half).withColumnRenamed("longitude", "long").write.parquet(f"{scratch}/src/old")
+    events.where(~half).write.parquet(f"{scratch}/src/new")
+    out = f"{scratch}/out"
+    jobs.run_user_tag_profiles_stream(spark, f"{scratch}/src/*", out, f"{scratch}/ck", inputs.dictionary(spark, small),
+                                      inputs.districts(spark, small), inputs.stop_words(spark, small))
+    assert _same(jobs.read_user_tag_profiles(spark, out), profiles.user_tag_profiles(spark, small))
+
+
 def test_dictionary_stream_any_batching(spark, small, scratch):
     files = _stage_in_order(spark, small, "app_mapping_lines", scratch, parts=3)
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
