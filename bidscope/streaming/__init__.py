@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep reports current as new log files arrive.
 
 Every job reads its input with the file stream source, keeps its progress (and any
-aggregation state) in a checkpoint folder, and writes results through an exactly-once
-sink: each micro-batch goes to a new folder that is then recorded in a commit log, and
-readers use one committed folder per batch. A restart from the checkpoint therefore
+aggregation state) in a checkpoint folder, and writes each micro-batch to a partition of
+its own. Readers take one complete attempt per batch, so a restart from the checkpoint
 never double counts, and nothing is overwritten.
 """

@@ -31,6 +31,8 @@ from bidscope.schema import ad_log_schema
 from bidscope.streaming import sinks
 
 _LINE_SCHEMA = "line_no bigint, line string"
+_REGION_STATE = sinks.latest_of(R.REGION)
+_PROFILE_STATE = sinks.sum_of(["user_key", "tag"], "weight")
 
 
 def _events_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -60,19 +62,19 @@ def run_region_kpis_stream(spark: SparkSession, source: str, out: str, checkpoin
     events = _events_stream(spark, source, files_per_batch)
     totals = events.groupBy(*R.text_keys(R.REGION)).agg(*measure_aggregates())
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: sinks.write_update(df, out, bid)))
+              .foreachBatch(lambda df, bid: sinks.write_batch(df, out, bid)))
     return _run(writer, checkpoint, trigger)
 
 
 def read_region_kpis(spark: SparkSession, out: str) -> DataFrame:
     """Current per-city totals of a region KPI stream."""
-    return sinks.latest_per_key(spark, out, R.REGION)
+    return sinks.read_state(spark, out, _REGION_STATE)
 
 
 def compact_region_kpis(spark: SparkSession, out: str) -> int:
     """Folds the written updates into one snapshot row per city, so reads stay
     proportional to the number of cities plus recent updates."""
-    return sinks.compact_latest(spark, out, R.REGION)
+    return sinks.write_snapshot(spark, out, _REGION_STATE)
 
 
 def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -86,7 +88,7 @@ def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, che
     lookups = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in (dictionary, districts, stop)]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_increment(TG.user_profiles(batch, *lookups), out, batch_id)
+        sinks.write_batch(TG.user_profiles(batch, *lookups), out, batch_id)
 
     if trigger is not None:
         return _run(events.writeStream.foreachBatch(upsert), checkpoint, trigger)
@@ -100,14 +102,14 @@ def run_user_tag_profiles_stream(spark: SparkSession, source: str, out: str, che
 def read_user_tag_profiles(spark: SparkSession, out: str) -> DataFrame:
     """Current (user_key, tag, weight) of a profile stream: the newest compacted totals
     plus the increments written since."""
-    return sinks.summed_per_key(spark, out, ["user_key", "tag"], "weight")
+    return sinks.read_state(spark, out, _PROFILE_STATE)
 
 
 def compact_user_tag_profiles(spark: SparkSession, out: str) -> int:
     """Folds the increments of a profile stream into a new totals snapshot, so reads stay
     proportional to the recent increments rather than the stream's whole history. Safe
     to run while the stream runs."""
-    return sinks.compact(spark, out, ["user_key", "tag"], "weight")
+    return sinks.write_snapshot(spark, out, _PROFILE_STATE)
 
 
 def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataFrame,
@@ -126,35 +128,25 @@ def run_app_dictionary_stream(spark: SparkSession, source: str, directory: DataF
     base = directory.select("appid", "appname", F.lit(None).cast("bigint").alias("line_no"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _snapshot_before(spark, out, batch_id)
-        current = base if previous is None else previous
+        newest = sinks.newest_batch(spark, out, before=batch_id)
+        if newest < 0 < batch_id:
+            raise ValueError(f"{out} lacks the directory of the batches before {batch_id}")
+        current = base if newest < 0 else sinks.read_batches(spark, out, newest, newest).drop("batch")
         entries = L.parse_app_dictionary(batch)
         merged = (current.unionByName(entries)
                   .groupBy("appid")
                   .agg(F.max(F.struct(F.coalesce("line_no", F.lit(-1)).alias("n"), "appname",
                                       "line_no")).alias("w"))
                   .select("appid", "w.appname", "w.line_no"))
-        sinks.commit(merged, _snapshots(out), batch_id)
+        sinks.write_batch(merged, out, batch_id)
 
     return _run(lines.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def _snapshots(out: str) -> str:
-    return f"{out.rstrip('/')}/snapshots"
-
-
-def _snapshot_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot committed by a batch before ``batch_id``, or None."""
-    earlier = [s for s in sinks.committed(spark, _snapshots(out)) if s < batch_id]
-    if not earlier:
-        return None
-    return sinks.read_seq(spark, _snapshots(out), max(earlier))
-
-
 def read_app_directory(spark: SparkSession, out: str) -> DataFrame:
     """The newest directory snapshot of a dictionary stream."""
-    return sinks.read_seq(spark, _snapshots(out), sinks.newest_seq(spark, _snapshots(out))) \
-        .select("appid", "appname")
+    newest = sinks.newest_batch(spark, out)
+    return sinks.read_batches(spark, out, newest, newest).select("appid", "appname")
 
 
 def run_hourly_kpis_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

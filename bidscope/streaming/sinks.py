@@ -1,165 +1,100 @@
-"""Exactly-once micro-batch sinks over Parquet folders, and readers of their state.
-
-Every micro-batch (or compacted snapshot) is written to a new, uniquely named folder;
-only after that write succeeds is a row (sequence number, folder) appended to the area's
-commit log (``<area>/_commits``). Readers use committed folders only, one per sequence
-number. A replayed micro-batch writes an identical second folder, which readers ignore,
-and a write that failed half-way is never committed. Nothing is ever overwritten or
-deleted.
+"""Stream state in Parquet tables, written once per micro-batch.
+
+Every attempt to write a micro-batch fills a new partition ``batch=<n>/attempt=<id>`` and,
+once that is complete, adds a row to the table of complete attempts. Readers join the two
+and take one attempt per batch. A repeated micro-batch thus counts once and a half-written
+one never, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH = "batch"
-_FOLDER = r"/([0-9]{12})-[0-9a-f]{32}/[^/]*$"
-
-
-def _commits(area: str) -> str:
-    return f"{area.rstrip('/')}/_commits"
+#: Turns the rows of several batches, with their number as ``batch``, into current state.
+Fold = Callable[[DataFrame], DataFrame]
 
 
-def commit(df: DataFrame, area: str, seq: int) -> None:
-    """Writes ``df`` as the content of sequence number ``seq`` of ``area``."""
-    spark = df.sparkSession
-    folder = f"{area.rstrip('/')}/{seq:012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
-    (spark.createDataFrame([(int(seq), folder)], "seq long, folder string")
-     .write.mode("append").parquet(_commits(area)))
+def write_batch(df: DataFrame, table: str, batch: int) -> None:
+    """Stores ``df`` as the content of ``batch``."""
+    attempt = f"try-{uuid.uuid4().hex}"
+    df.write.parquet(f"{table}/rows/batch={batch}/attempt={attempt}")
+    (df.sparkSession.range(0, 1, 1, 1).select(F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+     .write.mode("append").parquet(f"{table}/complete"))
 
 
-def committed(spark: SparkSession, area: str) -> dict[int, str]:
-    """Sequence number -> one committed folder (the commit log holds one small row per
-    commit, so it is read on the driver)."""
+def _complete(spark: SparkSession, table: str) -> DataFrame:
+    schema = "batch long, attempt string"
     try:
-        rows = spark.read.parquet(_commits(area)).collect()
-    except AnalysisException:
-        return {}
-    chosen: dict[int, str] = {}
-    for r in rows:
-        if r.seq not in chosen or r.folder < chosen[r.seq]:
-            chosen[r.seq] = r.folder
-    return chosen
-
-
-def newest_seq(spark: SparkSession, area: str) -> int:
-    """Highest committed sequence number of ``area``, or -1."""
-    return max(committed(spark, area), default=-1)
-
-
-def read_committed(spark: SparkSession, area: str, after: int = -1,
-                   upto: int | None = None) -> DataFrame | None:
-    """Committed contents with ``after < seq <= upto``, with the sequence number as a
-    ``batch`` column; None when there are none."""
-    folders = [f for s, f in sorted(committed(spark, area).items())
-               if s > after and (upto is None or s <= upto)]
-    if not folders:
-        return None
-    seq = F.regexp_extract(F.col("_metadata.file_path"), _FOLDER, 1).cast("long")
-    return spark.read.parquet(*folders).withColumn(BATCH, seq)
-
-
-def read_seq(spark: SparkSession, area: str, seq: int) -> DataFrame:
-    """The committed content of one sequence number."""
-    return spark.read.parquet(committed(spark, area)[seq])
+        attempts = spark.read.schema(schema).parquet(f"{table}/complete")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        attempts = spark.createDataFrame([], schema)
+    return attempts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
-# --- Upsert-style state: each batch holds the current value of the keys it touched ---
-def _updates(table: str) -> str:
-    return f"{table.rstrip('/')}/updates"
+def newest_batch(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """The highest complete batch, of those below ``before`` if given, or -1."""
+    done = _complete(spark, table)
+    if before is not None:
+        done = done.where(F.col("batch") < before)
+    return done.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
 
 
-def _totals(table: str) -> str:
-    return f"{table.rstrip('/')}/totals"
+def read_batches(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
+    """Rows of the complete batches from ``first`` to ``last``, of which ``last`` exists,
+    with the number as ``batch``."""
+    wanted = F.col("batch").between(first, last)
+    done = _complete(spark, table).where(wanted)
+    return (spark.read.parquet(f"{table}/rows").where(wanted)
+            .join(done, ["batch", "attempt"], "left_semi").drop("attempt"))
 
 
-def _increments(table: str) -> str:
-    return f"{table.rstrip('/')}/increments"
+def latest_of(keys: list[str]) -> Fold:
+    """For batches that hold the new values of the keys they touched."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, "batch")]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+        return newest.select(*keys, *(F.col("_newest")[c].alias(c) for c in values))
+    return fold
 
 
-def write_update(df: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one micro-batch's upserts."""
-    commit(df, _updates(table), batch_id)
+def sum_of(keys: list[str], value: str) -> Fold:
+    """For batches that hold what to add to the keys they touched."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
-def write_increment(df: DataFrame, table: str, batch_id: int) -> None:
-    """Stores one micro-batch's increments (delta-style state)."""
-    commit(df, _increments(table), batch_id)
-
-
-def _latest_totals(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """(sequence number the newest compacted snapshot covers, its rows) or (-1, None)."""
-    upto = newest_seq(spark, _totals(table))
-    if upto < 0:
-        return -1, None
-    return upto, read_seq(spark, _totals(table), upto)
-
-
-def _latest_rows(base: DataFrame | None, upto: int, later: DataFrame | None,
-                 keys: list[str]) -> DataFrame:
+def _state(spark: SparkSession, table: str, fold: Fold) -> tuple[int, int, DataFrame | None]:
+    """The batches that the last snapshot and the state reach to, and the state."""
+    covered, newest = newest_batch(spark, f"{table}/snapshots"), newest_batch(spark, table)
     parts = []
-    if base is not None:
-        parts.append(base.withColumn(BATCH, F.lit(upto).cast("long")))
-    if later is not None:
-        parts.append(later)
+    if covered >= 0:
+        parts.append(read_batches(spark, f"{table}/snapshots", covered, covered))
+    if newest > covered:
+        parts.append(read_batches(spark, table, covered + 1, newest))
     if not parts:
-        raise ValueError("no state written yet")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in rows.columns if c not in keys and c != BATCH]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Each key's newest row: the newest compacted snapshot, overridden by the updates
-    committed after it."""
-    upto, base = _latest_totals(spark, table)
-    return _latest_rows(base, upto, read_committed(spark, _updates(table), after=upto), keys)
-
-
-def compact_latest(spark: SparkSession, table: str, keys: list[str]) -> int:
-    """Commits each key's newest row as a compacted snapshot. Returns the batch id the
-    newest snapshot covers (-1 when nothing was written yet)."""
-    upto, base = _latest_totals(spark, table)
-    newest = newest_seq(spark, _updates(table))
-    if newest <= upto:
-        return upto
-    later = read_committed(spark, _updates(table), after=upto, upto=newest)
-    commit(_latest_rows(base, upto, later, keys), _totals(table), newest)
-    return newest
+        return -1, -1, None
+    return covered, newest, fold(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
 
 
-# --- Delta-style state: each batch holds increments to add -------------------------
-def _summed(base: DataFrame | None, later: DataFrame | None, keys: list[str],
-            value: str) -> DataFrame:
-    parts = [p.select(*keys, value) for p in (base, later) if p is not None]
-    if not parts:
-        raise ValueError("no state written yet")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-
-
-def summed_per_key(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
-    """The total per key: the newest compacted totals plus the increments committed
-    after them."""
-    upto, base = _latest_totals(spark, table)
-    return _summed(base, read_committed(spark, _increments(table), after=upto), keys, value)
-
-
-def compact(spark: SparkSession, table: str, keys: list[str], value: str) -> int:
-    """Commits the current totals as a compacted snapshot, so later reads only add the
-    increments committed after it. Returns the batch id the newest snapshot covers (-1
-    when nothing was written yet). Safe to run while the stream runs: increments
-    committed meanwhile wait for the next snapshot."""
-    upto, base = _latest_totals(spark, table)
-    newest = newest_seq(spark, _increments(table))
-    if newest <= upto:
-        return upto
-    later = read_committed(spark, _increments(table), after=upto, upto=newest)
-    commit(_summed(base, later, keys, value), _totals(table), newest)
+def read_state(spark: SparkSession, table: str, fold: Fold) -> DataFrame:
+    """The current state: the newest snapshot and the batches after it."""
+    state = _state(spark, table, fold)[2]
+    if state is None:
+        raise ValueError(f"no batch has been written to {table} yet")
+    return state
+
+
+def write_snapshot(spark: SparkSession, table: str, fold: Fold) -> int:
+    """Stores the current state, so that later reads need only the batches after it.
+    Returns the last batch it covers (-1 when there is none). The stream may go on
+    meanwhile."""
+    covered, newest, state = _state(spark, table, fold)
+    if newest > covered:
+        write_batch(state, f"{table}/snapshots", newest)
     return newest

@@ -7,10 +7,12 @@ import glob
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bidscope.plans import dictionary, inputs, profiles, reports
-from bidscope.streaming import jobs
+from bidscope.streaming import jobs, sinks
 
 
 def _stage_in_order(spark, folder, table, target, parts=4):
@@ -118,17 +120,34 @@ def test_running_stream_with_a_trigger(spark, small, scratch):
     assert _same(jobs.read_region_kpis(spark, out), reports.region_kpis(spark, small))
 
 
-def test_replayed_batches_are_not_counted_twice(spark, scratch):
-    from bidscope.streaming import sinks
-    table = f"{scratch}/state"
+def test_replayed_and_half_written_batches_are_not_counted(spark, scratch):
+    table, state = f"{scratch}/state", sinks.sum_of(["user_key", "tag"], "weight")
+
+    def now():
+        return {(r.user_key, r.tag): r.weight for r in sinks.read_state(spark, table, state).collect()}
+
     first = spark.createDataFrame([("u1", "A", 2), ("u2", "B", 1)], "user_key string, tag string, weight long")
     second = spark.createDataFrame([("u1", "A", 5)], "user_key string, tag string, weight long")
-    sinks.write_increment(first, table, 0)
-    sinks.write_increment(first, table, 0)   # the same batch again, as after a restart
-    sinks.write_increment(second, table, 1)
-    got = {(r.user_key, r.tag): r.weight for r in sinks.summed_per_key(spark, table, ["user_key", "tag"], "weight").collect()}
-    assert got == {("u1", "A"): 7, ("u2", "B"): 1}
-    assert sinks.compact(spark, table, ["user_key", "tag"], "weight") == 1
-    sinks.write_increment(second, table, 2)
-    got = {(r.user_key, r.tag): r.weight for r in sinks.summed_per_key(spark, table, ["user_key", "tag"], "weight").collect()}
-    assert got == {("u1", "A"): 12, ("u2", "B"): 1}
+    with pytest.raises(ValueError):
+        now()
+    assert sinks.write_snapshot(spark, table, state) == -1
+    sinks.write_batch(first, table, 0)
+    sinks.write_batch(first, table, 0)   # the same batch again, as after a restart
+    second.write.parquet(f"{table}/rows/batch=1/attempt=try-0")   # stopped before it was complete
+    assert now() == {("u1", "A"): 2, ("u2", "B"): 1}
+    sinks.write_batch(second, table, 1)
+    assert now() == {("u1", "A"): 7, ("u2", "B"): 1}
+    assert sinks.write_snapshot(spark, table, state) == 1
+    sinks.write_batch(second, table, 2)
+    assert now() == {("u1", "A"): 12, ("u2", "B"): 1}
+
+
+def test_dictionary_stream_refuses_to_go_on_without_its_directory(spark, small, scratch):
+    files = _stage_in_order(spark, small, "app_mapping_lines", scratch, parts=2)
+    src, ck = f"{scratch}/src", f"{scratch}/ck"
+    directory = inputs.directory(spark, small)
+    _feed(files[:1], src)
+    jobs.run_app_dictionary_stream(spark, src, directory, f"{scratch}/out", ck)
+    _feed(files[1:], src)
+    with pytest.raises(StreamingQueryException):
+        jobs.run_app_dictionary_stream(spark, src, directory, f"{scratch}/elsewhere", ck)
