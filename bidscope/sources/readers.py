@@ -16,14 +16,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ad_log(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
-    """The typed ad log. A column written as ``long`` is exposed as ``longitude``, also
-    where only some of the files have it. With ``view``, the log is also registered as a
+    """The typed ad log. Files may name the longitude ``long`` or ``longitude``; the other
+    columns are those of the file that Spark takes the schema from, so that planning does
+    not read the footers of a large log. With ``view``, the log is also registered as a
     temporary SQL view."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    if "long" in df.columns and "longitude" in df.columns:
+    schema = spark.read.parquet(path).schema
+    names = {"long", "longitude"}
+    found = [f for f in schema if f.name in names]
+    if found:
+        for name in sorted(names - {f.name for f in found}):
+            schema = schema.add(name, found[0].dataType)
+        df = spark.read.schema(schema).parquet(path)
         df = df.withColumn("longitude", F.coalesce("longitude", "long")).drop("long")
-    elif "long" in df.columns:
-        df = df.withColumnRenamed("long", "longitude")
+    else:
+        df = spark.read.schema(schema).parquet(path)
     if view:
         df.createOrReplaceTempView(view)
     return df
