@@ -12,6 +12,7 @@ few megabytes of text, however often they occur.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 import re
@@ -37,6 +38,14 @@ _SPACE_MARK = "▁"
 _COMMA, _SIDE, _GROUP = range(3)
 
 
+def _return_memory() -> None:
+    """Gives freed memory back to the system, where the C library can. A worker waits for
+    its next task beside an executor that needs the room."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def split_words(text: str) -> list[str]:
     """Parts of ``text`` that both tokenizers encode on their own, each with a space before
     it. Joined by spaces they give the text."""
@@ -197,16 +206,20 @@ def _one_row(values: pa.Array) -> pa.ListArray:
 def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep_groups: bool) -> dict[str, pa.Array]:
     """Everything about a slice of the corpus that needs no other slice, as columns of one row."""
     number: dict[str, int] = {}
-    split = [[number.setdefault(w, len(number)) for w in split_words(t)] if t else [] for t in texts]
+    split = [np.array([number.setdefault(w, len(number)) for w in split_words(t)] if t else [], np.int32) for t in texts]
     aligned = AlignedWords(list(number), pair, labels)
-    place = np.array([aligned.place.get(w, -1) for w in number], np.int64)
+    place = np.array([aligned.place.get(w, -1) for w in number], np.int32)
+    del number
+    digests, groups = [], []
     for i, own in enumerate(split):
-        own = place[own].tolist() if own else own
-        split[i] = [] if -1 in own else own
-    text = ["".join(map(aligned.text.__getitem__, own))[:-1] for own in split]
+        own = place[own]
+        split[i] = own if (own >= 0).all() else own[:0]
+        text = "".join(map(aligned.text.__getitem__, split[i].tolist()))[:-1]
+        digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
+        groups.append(text if keep_groups else None)
 
     word_ends = np.cumsum([len(own) for own in split], dtype=np.int64)
-    words = np.array([w for own in split for w in own], np.int64)
+    words = np.concatenate([np.zeros(0, np.int32), *split])
     totals = [np.diff(np.append(0, np.cumsum(x[words]))[np.append(0, word_ends)])
               for x in (aligned.tokens_a, aligned.tokens_b, aligned.groups, aligned.link_count)]
 
@@ -215,15 +228,15 @@ def _align(texts: list[str | None], pair: TokenizerPair, labels: list[str], keep
     # Every document counts once for each pair that any of its words links.
     documents, first_link = np.zeros(len(pairs), np.int64), link_ends - aligned.link_count
     for own in split:
-        word = np.unique(np.array(own, np.int64))
+        word = np.unique(own)
         _, at = _spread(first_link[word], aligned.link_count[word])
         documents[np.unique(links[at])] += 1
     # Pairs that only rejected texts hold are left out; no document refers to them.
     used = documents > 0
     links = np.maximum(np.cumsum(used) - 1, 0)[links] if len(links) else links
     return {"counts": _one_row(pa.array(np.column_stack(totals).tolist(), pa.list_(pa.int64()))),
-            "digests": _one_row(pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text], pa.string())),
-            "groups": _one_row(pa.array(text if keep_groups else [None] * len(text), pa.string())),
+            "digests": _one_row(pa.array(digests, pa.string())),
+            "groups": _one_row(pa.array(groups, pa.string())),
             **{name: pa.array([_bytes(numbers)], pa.binary()) for name, numbers in (
                 ("word_ends", word_ends), ("words", words), ("link_ends", link_ends), ("links", links))},
             "pairs": _one_row(pa.StructArray.from_arrays(
@@ -263,7 +276,10 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups:
                 row = {"chunk": pa.array([f"{task}-{slice_}"]), "ids": _one_row(part.column(0))}
                 row |= _align(part.column(1).to_pylist(), pair, labels, keep_groups)
                 slice_ += 1
+                _return_memory()
                 yield pa.RecordBatch.from_pydict(row)
+        del pair, labels
+        _return_memory()
 
     docs.select(id_col, text_col).mapInArrow(align, _CHUNK.format(id=kind)).write.parquet(folder)
     chunks = spark.read.parquet(folder)
