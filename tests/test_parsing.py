@@ -11,6 +11,7 @@ from bidscope.functions.numbers import is_double_text, is_int_text, parse_double
 from bidscope.operators import parse as P
 from bidscope.plans import raw
 from bidscope.schema import AD_LOG_FIELDS, FIELD_COUNT, ad_log_schema
+from bidscope.sources.readers import read_ad_log
 
 
 def java_int_or_none(text: str) -> int | None:
@@ -149,3 +150,11 @@ def test_event_time_reads_only_real_times(spark):
     assert str(rows[0].t) == "2026-10-01 23:59:59" and str(rows[0].d) == "2026-10-01"
     assert str(rows[0].h) == "2026-10-01 23:00:00"
     assert all(r.t is None and r.d is None and r.h is None for r in rows[1:])
+
+
+def test_log_files_name_the_longitude_either_way(spark, scratch):
+    spark.createDataFrame([("s1", "116.3")], "sessionid string, long string").write.parquet(f"{scratch}/log")
+    spark.createDataFrame([("s2", "121.5")], "sessionid string, longitude string").write.mode("append").parquet(f"{scratch}/log")
+    log = read_ad_log(spark, f"{scratch}/log")
+    assert set(log.columns) == {"sessionid", "longitude"}
+    assert {(r.sessionid, r.longitude) for r in log.collect()} == {("s1", "116.3"), ("s2", "121.5")}
