@@ -77,23 +77,28 @@ def audience_overlap(summaries: DataFrame, pairs: list[tuple[str, str]]) -> Data
                                            for name, c in estimates.items()))
 
 
-#: Places of a segment's centre; tags are dealt to them by a hash.
-SEGMENT_PLACES = 1 << 18
+#: Places of a user's vector; tags are dealt to them by a hash. Spark's k-means sends its
+#: driver all segments' centres in each of up to 100 rounds: 1 MB for eight segments.
+SEGMENT_PLACES = 1 << 14
 
 
 def profile_vectors(profiles: DataFrame, folder: str) -> DataFrame:
     """``user_key`` and ``features``: each user's profile as a sparse vector of length one,
-    ready for Spark's machine learning. Written to the new ``folder``, because Spark reads
-    vectors from Parquet but has no function that makes sparse ones."""
+    ready for Spark's machine learning. Tags that share a place count with a sign of their
+    own, so that on average they leave the distances between users as they are. Written to
+    the new ``folder``, because Spark reads vectors from Parquet but has no function that
+    makes sparse ones."""
     spark = profiles.sparkSession
     place = F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_PLACES)).cast("int")
-    placed = profiles.groupBy("user_key", place.alias("place")).agg(F.sum("weight").cast("double").alias("weight"))
+    signed = F.when(F.xxhash64("tag") < 0, -F.col("weight")).otherwise(F.col("weight"))
+    placed = profiles.groupBy("user_key", place.alias("place")).agg(F.sum(signed).cast("double").alias("weight"))
     entries = F.array_sort(F.collect_list(F.struct("place", "weight")))
     length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda s, e: s + e["weight"] * e["weight"]))
     (placed.groupBy("user_key").agg(entries.alias("entries")).select("user_key", F.struct(
         F.lit(0).cast("tinyint").alias("type"), F.lit(SEGMENT_PLACES).alias("size"),
         F.transform("entries", lambda e: e["place"]).alias("indices"),
-        F.transform("entries", lambda e: e["weight"] / length).alias("values")).alias("features"))
+        F.transform("entries", lambda e: F.when(length > 0, e["weight"] / length).otherwise(0.0)).alias("values"))
+        .alias("features"))
      .write.mode("errorifexists").parquet(folder))
     return spark.read.schema(StructType([StructField("user_key", StringType()),
                                          StructField("features", VectorUDT())])).parquet(folder)
@@ -108,3 +113,41 @@ def segment_users(vectors: DataFrame, segments: int = 8, seed: int = 1) -> DataF
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, featuresCol="features",
                    predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("user_key", "segment")
+
+
+def settle_segments(profiles: DataFrame, segmented: DataFrame, folder: str, tolerance: float = 0.002,
+                    rounds: int = 50, max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Moves the users of ``segmented`` (``user_key, segment``) to the segment with the
+    nearest centre, by all tags of their ``profiles``, until at most a share of ``tolerance``
+    would move again or a segment would become empty, for at most ``rounds`` rounds.
+
+    Centres stay a table with a row per tag; only sums per segment pass through the driver,
+    and the centres themselves while they have few rows. ``folder`` is a new one."""
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+    units, own = stored(unit_profiles(profiles), "units"), stored(segmented, "segments-0")
+    for turn in range(1, rounds + 1):
+        sizes = {r.segment: r["count"] for r in own.groupBy("segment").count().collect()}
+        if len(sizes) < 2:
+            break
+        mean = lambda s: F.sum(F.when(F.col("segment") == s, F.col("weight")).otherwise(0.0)) / sizes[s]
+        centres = stored(units.join(own, "user_key").groupBy("tag").agg(*(mean(s).alias(f"c{s}") for s in sizes)),
+                         f"centres-{turn}")
+        square = centres.agg(*(F.sum(F.col(f"c{s}") * F.col(f"c{s}")).alias(f"c{s}") for s in sizes)).first()
+        met = (units.join(F.broadcast(centres), "tag", "left") if has_at_most(centres, max_broadcast_rows)
+               else salted_left_join(units, centres, ["tag"], F.col("user_key")))
+        # The squared distance, less the user's own square, with the sign changed.
+        near = met.groupBy("user_key").agg(*(
+            (2 * F.sum(F.col("weight") * F.col(f"c{s}")) - square[f"c{s}"]).alias(f"n{s}") for s in sizes))
+        nearest = F.greatest(*(f"n{s}" for s in sizes))
+        moved = stored(near.join(own.withColumnRenamed("segment", "before"), "user_key").select(
+            "user_key", "before", F.coalesce(*(F.when(F.col(f"n{s}") == nearest, s) for s in sizes)).alias("segment")),
+            f"segments-{turn}")
+        found = moved.agg(F.countDistinct("segment").alias("segments"),
+                          F.count_if(F.col("segment") != F.col("before")).alias("moved")).first()
+        if found.segments < len(sizes) or found.moved <= tolerance * sum(sizes.values()):
+            break
+        own = moved.select("user_key", "segment")
+    return own

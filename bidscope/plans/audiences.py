@@ -48,4 +48,6 @@ def audience_overlap(spark: SparkSession, folder: str,
 def user_segments(spark: SparkSession, folder: str, segments: int = 8) -> DataFrame:
     """Users in segments with similar tag profiles, to plan campaigns without picking tags."""
     run = new_run_folder(spark, "segments")
-    return A.segment_users(A.profile_vectors(user_tag_profiles(spark, folder), f"{run}/vectors"), segments)
+    profiles = _written_profiles(spark, folder, run)
+    segmented = A.segment_users(A.profile_vectors(profiles, f"{run}/vectors"), segments)
+    return A.settle_segments(profiles, segmented, f"{run}/settled")

@@ -164,3 +164,22 @@ def test_segments_separate_users_with_different_tags(spark):
     assert len(got) == 60 and set(got.values()) == {0, 1, 2}
     assert all(len({s for u, s in got.items() if u[0] == kind}) == 1 for kind in "abc")
     assert A.segment_users(A.profile_vectors(profiles.limit(0), f"{folder}/b")).count() == 0
+
+
+def test_segment_centres_are_small_enough_to_collect_in_every_round(spark):
+    profiles = spark.createDataFrame([("u", f"tag {i}", 1) for i in range(50)], "user_key string, tag string, weight long")
+    vector = A.profile_vectors(profiles, new_run_folder(spark, "segments-test")).first().features
+    assert 100 * 8 * 8 * vector.size < 200e6  # rounds, segments, bytes of a number
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_users_move_to_the_segment_with_the_nearest_centre(spark, max_broadcast_rows):
+    rows = [(f"{kind}{i}", f"{kind}-{t}", 1 + i % 3) for kind in "ab" for i in range(10) for t in range(3)]
+    profiles = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    start = spark.createDataFrame([(f"{kind}{i}", int((kind == "a") != (i == 4))) for kind in "ab" for i in range(10)],
+                                  "user_key string, segment int")
+    settled = A.settle_segments(profiles, start, new_run_folder(spark, "settled-test"),
+                                max_broadcast_rows=max_broadcast_rows)
+    assert dict(settled.collect()) == {f"{kind}{i}": int(kind == "a") for kind in "ab" for i in range(10)}
+    none = A.settle_segments(profiles.limit(0), start.limit(0), new_run_folder(spark, "settled-test"))
+    assert none.count() == 0
