@@ -21,6 +21,16 @@ from bidscope.llm.hashing import slices
 _CHUNK_BYTES = 4 << 20
 #: Text bytes per hash range: bounds what one task compares.
 _RANGE_BYTES = 16 << 20
+#: Rows that Parquet writers and readers hold at a time, where each has some megabytes.
+_ROWS_HELD = 4
+
+
+def write_large_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Writes rows of some megabytes each to ``folder`` and reads them back. Left to
+    itself, Parquet buffers at least a hundred rows, whatever their size."""
+    (rows.write.option("compression", "zstd").option("parquet.block.row.count.limit", _ROWS_HELD)
+     .parquet(folder))
+    return rows.sparkSession.read.parquet(folder)
 
 
 def write_chunks(docs: DataFrame, folder: str, id_col: str, text_col: str) -> DataFrame:
@@ -51,10 +61,9 @@ def write_chunks(docs: DataFrame, folder: str, id_col: str, text_col: str) -> Da
             yield row()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    (docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-     .mapInArrow(group, f"chunk string, bytes long, ids array<{kind}>, texts array<string>")
-     .write.option("compression", "zstd").parquet(folder))
-    return docs.sparkSession.read.parquet(folder)
+    return write_large_rows(
+        docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+        .mapInArrow(group, f"chunk string, bytes long, ids array<{kind}>, texts array<string>"), folder)
 
 
 def range_count(chunks: DataFrame) -> int:

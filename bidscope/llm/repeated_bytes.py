@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bidscope.llm.exchange import (answer, pack_sorted, range_borders, range_count, read_shared,
-                                   rows_of, shared_hashes, unpack_sorted, write_chunks)
+                                   rows_of, shared_hashes, unpack_sorted, write_chunks,
+                                   write_large_rows)
 from bidscope.llm.hashing import byte_values, mix, range_hashes, slices, text_bytes, window_hashes
 from bidscope.llm.repeated_words import covered, runs
 from bidscope.session import new_run_folder
@@ -202,8 +203,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "d
 
     about_runs = answer(chunks.select("chunk", "texts")
                         .mapInArrow(send_runs, "range int, chunk string, data binary"), _reply_runs)
-    about_runs.write.parquet(f"{folder}-runs")
-    about_runs = docs.sparkSession.read.parquet(f"{folder}-runs").withColumnRenamed("answers", "runs")
+    about_runs = write_large_rows(about_runs, f"{folder}-runs").withColumnRenamed("answers", "runs")
     # Every chunk with something to compare; the others need no second look.
     with_runs = chunks.select("chunk", "ids", "texts").join(about_runs.hint("shuffle_hash"), "chunk", "left")
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bidscope.llm import repeated_bytes, repeated_words
+from bidscope.llm.exchange import write_chunks
 
 
 def texts(seed: int) -> list[str | None]:
@@ -74,3 +77,12 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_words.remove_repeated_windows(none).count() == 0
     assert repeated_bytes.remove_repeated_strings(none).count() == 0
+
+
+def test_few_chunks_are_held_at_a_time(spark, scratch):
+    docs = spark.range(0, 10, 1, 1).selectExpr("id", "repeat('made up ', 600000) AS text")
+    chunks = write_chunks(docs, f"{scratch}/chunks", "id", "text")
+    assert chunks.count() == 10
+    for file in Path(scratch, "chunks").glob("*.parquet"):
+        stored = pq.ParquetFile(file).metadata
+        assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 4
