@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.llm.exchange import write_large_rows
 from bidscope.llm.hashing import slices
 from bidscope.session import new_run_folder
 
@@ -281,8 +282,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, keep_groups:
         del pair, labels
         _return_memory()
 
-    docs.select(id_col, text_col).mapInArrow(align, _CHUNK.format(id=kind)).write.parquet(folder)
-    chunks = spark.read.parquet(folder)
+    chunks = write_large_rows(docs.select(id_col, text_col).mapInArrow(align, _CHUNK.format(id=kind)), folder)
 
     found = chunks.select("chunk", F.inline("pairs"))
     same_a = Window.partitionBy(F.shiftright("pair", 32))

@@ -8,8 +8,10 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,15 @@ def test_texts_without_tokens_can_be_aligned(spark):
     assert token_alignment.align_documents(docs.limit(0), *TOKENIZERS).documents.count() == 0
 
 
+def test_few_aligned_slices_are_held_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_alignment, "new_run_folder", lambda *_: f"{scratch}/slices")
+    docs = spark.range(0, 6, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 530000) AS text")
+    token_alignment.align_documents(docs, *TOKENIZERS)
+    stored = [pq.ParquetFile(f).metadata for f in Path(scratch, "slices").glob("*.parquet")]
+    assert sum(m.num_rows for m in stored) == 6
+    assert max(m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)) <= 4
+
+
 # --- Clustering ----------------------------------------------------------------------
 def test_clusters_equal_a_plain_version(spark, tmp_path):
     rng = np.random.default_rng(6)
